@@ -129,10 +129,12 @@ def write_tables(spark: SparkSession, frames: dict[str, DataFrame], folder: str)
     rows = []
     for name, df in frames.items():
         path = f"{folder}/{name}"
-        writer = df.write.mode("overwrite")
         if name.startswith("fact_"):
-            writer = writer.partitionBy("usage_date")
-        writer.parquet(path)
+            (df.repartitionByRange("usage_date", "resource_id")
+             .sortWithinPartitions("usage_date", "resource_id", "service_id")
+             .write.mode("overwrite").partitionBy("usage_date").parquet(path))
+        else:
+            df.write.mode("overwrite").parquet(path)
         rows.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
