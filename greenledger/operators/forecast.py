@@ -348,8 +348,9 @@ def forecast_points(series: DataFrame, models: DataFrame) -> DataFrame:
         if series_pdf.empty or model_pdf.empty:
             return pd.DataFrame(columns=POINTS_SCHEMA_COLUMNS)
         return recursive_forecast(series_pdf, model_pdf["model"].iloc[0])
+    chosen = models.select(F.col("series_id").alias("_model_series"), "model")
     return (series.groupBy("series_id")
-            .cogroup(models.groupBy("series_id"))
+            .cogroup(chosen.groupBy("_model_series"))
             .applyInPandas(run, POINTS_SCHEMA))
 
 
