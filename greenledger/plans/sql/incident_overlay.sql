@@ -12,10 +12,16 @@ SELECT s.usage_date, s.resource_id, i.incident_id,
        CASE WHEN i.cost_multiplier IS NOT NULL THEN s.list_cost_usd * i.cost_multiplier ELSE s.list_cost_usd END AS list_cost_usd
 FROM silver s
 LEFT JOIN (
-    SELECT s2.resource_id, s2.usage_date, arg_max(inc, inc.incident_id) AS i
-    FROM (SELECT DISTINCT resource_id, usage_date FROM silver) s2
-    JOIN incidents inc ON inc.resource_id = s2.resource_id AND inc.start_date <= s2.usage_date
-                       AND s2.usage_date < inc.start_date + inc.duration_days
-    GROUP BY s2.resource_id, s2.usage_date
-) m ON m.resource_id = s.resource_id AND m.usage_date = s.usage_date
-LEFT JOIN LATERAL (SELECT m.i.*) i ON true
+    SELECT resource_id, usage_date, w.incident_id AS incident_id, w.anomaly_type AS anomaly_type,
+           w.vcpu_override AS vcpu_override, w.avg_cpu_override AS avg_cpu_override,
+           w.egress_override_gb AS egress_override_gb, w.storage_multiplier AS storage_multiplier,
+           w.requests_multiplier AS requests_multiplier, w.usage_multiplier AS usage_multiplier,
+           w.cost_multiplier AS cost_multiplier
+    FROM (
+        SELECT s2.resource_id, s2.usage_date, arg_max(inc, inc.incident_id) AS w
+        FROM (SELECT DISTINCT resource_id, usage_date FROM silver) s2
+        JOIN incidents inc ON inc.resource_id = s2.resource_id AND inc.start_date <= s2.usage_date
+                           AND s2.usage_date < inc.start_date + inc.duration_days
+        GROUP BY s2.resource_id, s2.usage_date
+    )
+) i ON i.resource_id = s.resource_id AND i.usage_date = s.usage_date

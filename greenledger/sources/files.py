@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from greenledger.schemas import RAW_DDL, struct
 
-# CSV text layout: RFC 4180 quoting, microsecond UTC timestamps, empty field = null.
+# CSV text layout: RFC 4180 quoting, microsecond UTC timestamps, white space kept, empty field = null.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
