@@ -57,24 +57,25 @@ def rolling_stats(series: DataFrame, entity: str = "resource_id", time: str = "u
     """
     ordered = Window.partitionBy(entity).orderBy(time)
     whole = Window.partitionBy(entity)
-    hist = F.collect_list(F.col(value).cast("double")).over(ordered.rowsBetween(-window, -1))
+    frame = ordered.rowsBetween(-window, -1)
+    x = F.col(value).cast("double")
+    # Mean, spread and quartiles are window aggregates (computed once, inside the
+    # Window operator); only the MAD needs the frame's values as an array.
     staged = series.select(
-        F.col(entity), F.col(time), F.col(value).cast("double").alias("value"),
+        F.col(entity), F.col(time), x.alias("value"),
         (F.row_number().over(ordered) - 1).alias("_pos"),
         F.count(F.lit(1)).over(whole).alias("_len"),
-        F.array_sort(hist).alias("_h"))
+        F.avg(x).over(frame).alias("hist_mean"),
+        F.stddev_pop(x).over(frame).alias("hist_std"),
+        F.percentile(x, [0.25, 0.5, 0.75]).over(frame).alias("_q"),
+        F.collect_list(x).over(frame).alias("_h"))
     kept = staged.filter((F.col("_pos") >= window) & (F.col("_len") >= window + 2))
-    h = F.col("_h")
-    mean = F.aggregate(h, F.lit(0.0), lambda acc, x: acc + x) / F.lit(float(window))
-    with_mean = kept.withColumn("hist_mean", mean).withColumn("hist_median", _quantile(h, window, 0.5))
-    var = F.aggregate(h, F.lit(0.0),
-                      lambda acc, x: acc + (x - F.col("hist_mean")) * (x - F.col("hist_mean"))) / F.lit(float(window))
-    deviations = F.array_sort(F.transform(h, lambda x: F.abs(x - F.col("hist_median"))))
-    return with_mean.select(
-        entity, time, "value", "hist_mean", F.sqrt(var).alias("hist_std"), "hist_median",
+    median = F.col("_q")[1]
+    deviations = F.array_sort(F.transform(F.col("_h"), lambda v: F.abs(v - median)))
+    return kept.select(
+        entity, time, "value", "hist_mean", "hist_std", median.alias("hist_median"),
         _quantile(deviations, window, 0.5).alias("hist_mad"),
-        _quantile(h, window, 0.25).alias("hist_q1"),
-        _quantile(h, window, 0.75).alias("hist_q3"))
+        F.col("_q")[0].alias("hist_q1"), F.col("_q")[2].alias("hist_q3"))
 
 
 def score_points(stats: DataFrame, cfg: DetectorConfig = DetectorConfig()) -> DataFrame:
