@@ -1,7 +1,9 @@
 """Data-quality profile of the raw export as delivered (no trim, no dedup).
 
-The whole profile is one aggregation pass: counts, distincts, null cells and the
-range and equation violations are all conditional aggregates over the same scan.
+Counts, null cells and the range and equation violations are conditional
+aggregates of one pass over the scan; the three distinct counts are separate
+single-column aggregations attached as scalar subqueries, which avoids expanding
+every row once per distinct column.
 """
 
 from __future__ import annotations
@@ -21,9 +23,11 @@ def dq_profile(raw: DataFrame) -> DataFrame:
     carbon_gap = F.abs(c("scope2_location_based_gco2e") + c("scope3_embodied_gco2e") - c("total_carbon_gco2e"))
     agg = raw.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.countDistinct("record_id").alias("unique_records"),
-        F.countDistinct("usage_date").alias("unique_dates"),
-        F.countDistinct("resource_id").alias("unique_resources"),
+        # Each distinct count is its own single-column aggregation (no row expansion
+        # of the whole profile); they run as scalar subqueries over narrow scans.
+        raw.select(F.countDistinct("record_id")).scalar().alias("unique_records"),
+        raw.select(F.countDistinct("usage_date")).scalar().alias("unique_dates"),
+        raw.select(F.countDistinct("resource_id")).scalar().alias("unique_resources"),
         F.min("usage_date").alias("min_date"), F.max("usage_date").alias("max_date"),
         null_cells.alias("total_null_cells"),
         F.count_if((c("avg_cpu_utilization_pct") < 0) | (c("avg_cpu_utilization_pct") > 100)).alias("cpu_out_of_bounds"),
