@@ -8,6 +8,7 @@ JOBS = {
     "dq_profile": (reports, None),
     "dq_breakdowns": (reports, ["grouping", "group_value"]),
     "estimate_carbon": (reports, ["usage_date", "resource_id"]),
+    "rate_usage": (reports, ["usage_date", "resource_id"]),
     "incident_overlay": (reports, ["usage_date", "resource_id"]),
     "resource_search": (reports, ["resource_id", "resource_name", "service_name", "department", "environment",
                                   "region_name"]),
