@@ -83,6 +83,24 @@ def notice_words(paragraph: Column) -> Column:
     return F.regexp_extract_all(F.lower(paragraph), F.lit(r"[\p{L}\p{N}]+(?:[.\-][\p{L}\p{N}]+)*"), F.lit(0))
 
 
+def _distinct_words(notice: str) -> list[str]:
+    """A notice's words as ``notice_words`` finds them, longest first."""
+    return sorted({*_NOTICE_WORD.findall(notice.lower())}, key=lambda w: (-len(w), w))
+
+
+def _needed_words() -> str:
+    """A pattern that every paragraph holding enough of some notice matches.
+
+    A paragraph may lack up to 30 % of a notice's words, so it has at least one of any larger
+    part of them.  The longest words make that part, as ordinary text has them least.
+    """
+    needed = set()
+    for notice in (n for notices in NOTICES.values() for n in notices):
+        words = _distinct_words(notice)
+        needed.update(words[:int((1 - CONTAINED) * len(words) + 1e-9) + 1])
+    return "|".join(re.escape(w) for w in sorted(needed))
+
+
 def _varied(notice: str, ordinary: list[str], chance: random.Random) -> str:
     """The notice with a few words lost and, at times, ordinary words around it."""
     kept = [w for w in notice.split() if chance.random() > 0.05]
@@ -119,15 +137,11 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     in text order.  A paragraph is a line.  A null or empty text, or one without notices, has empty
     arrays and 0.
     """
-    # Ordinary text is the default: only a paragraph with a word that speaks for a family is scored.
-    lead = model.weights[:, :-1] - model.weights[:, -1:]
-    speaks = (lead > 0).any(axis=1)
-    speaks[-1] = False
-    hints = constant_array(speaks.astype(int), "int")
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
+    lines = (docs.where(F.lower("text").rlike(_needed_words()))
+             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
+             .where(F.lower("paragraph").rlike(_needed_words())))
     likely = (lines.select("doc_id", "line", notice_words(F.col("paragraph")).alias("words"))
-              .withColumn("grams", F.array_distinct(gram_buckets(F.col("words"), BUCKETS - 1)))
-              .where(F.exists("grams", lambda g: F.get(hints, g) == 1)))
+              .withColumn("grams", F.array_distinct(gram_buckets(F.col("words"), BUCKETS - 1))))
 
     def score(weights: np.ndarray) -> Column:
         table = constant_array(weights)
@@ -138,8 +152,8 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
                        for c, w in zip(model.classes, model.weights.T, strict=True)])
     best = likely.select("doc_id", "line", "words", scores.alias("scores")).withColumn("best", F.array_max("scores"))
     chance = F.exp("best.score") / F.aggregate("scores", F.lit(0.0), lambda sum_, x: sum_ + F.exp(x["score"]))
-    known = F.from_json(F.lit(json.dumps({f: [sorted({*_NOTICE_WORD.findall(n.lower())}) for n in notices]
-                                          for f, notices in NOTICES.items()})), F.lit("map<string,array<array<string>>>"))
+    known = F.from_json(F.lit(json.dumps({f: [_distinct_words(n) for n in notices] for f, notices in NOTICES.items()})),
+                        F.lit("map<string,array<array<string>>>"))
     shared = F.transform(F.element_at(known, F.col("best.family")),
                          lambda notice: F.size(F.array_intersect(notice, F.col("words"))) / F.size(notice))
     found = (best.where(F.col("best.family") != UNKNOWN)
