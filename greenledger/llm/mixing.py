@@ -75,7 +75,8 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
                    .agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("docs")))
         order = Window.partitionBy("_source").orderBy("bucket")
         buckets = buckets.withColumn("before", F.sum("words").over(order) - F.col("words"))
-        crossing = (buckets.join(found, F.col("source").eqNullSafe(F.col("_source")))
+        known = found.select("source", "source_size", "target", "passes", "left", "low")
+        crossing = (buckets.join(known, F.col("source").eqNullSafe(F.col("_source")))
                     .where((F.col("before") <= F.col("left")) & (F.col("left") < F.col("before") + F.col("words"))))
         narrower = width >> LEVEL_BITS
         found = crossing.select("source", "source_size", "target", "passes",

@@ -10,7 +10,9 @@ def test_targets_share_budget_by_weight_under_caps(spark):
     assert found == {"a": 200, "b": 10, "c": 20, None: pytest.approx(1442.5)}
 
 
-def test_mix_meets_targets_and_repeats(spark):
+@pytest.mark.parametrize("level_bits", [12, 4])
+def test_mix_meets_targets_and_repeats(spark, monkeypatch, level_bits):
+    monkeypatch.setattr(mixing, "LEVEL_BITS", level_bits)
     rows = [(i, "hot" if i % 3 else f"s{i % 7}", "w " * (1 + i * 37 % 90)) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
     mix = mixing.mix_sources(docs)
