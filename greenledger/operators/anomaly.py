@@ -158,3 +158,12 @@ def anomaly_rollup(anomalies: DataFrame) -> DataFrame:
         F.lit("total").alias("group_type"), F.lit("all").alias("group_value"),
         "anomaly_count", "dollar_impact_usd")
     return by_sev.unionByName(by_method).unionByName(total)
+
+
+def monthly_history(anomalies: DataFrame) -> DataFrame:
+    """Anomalies and their dollar impact per resource and month, with the months affected so far."""
+    so_far = Window.partitionBy("resource_id").orderBy("usage_month")
+    return (anomalies.groupBy("resource_id", F.trunc("usage_date", "month").alias("usage_month"))
+            .agg(F.count(F.lit(1)).alias("anomaly_count"),
+                 F.round(F.sum("financial_impact_usd"), 2).alias("dollar_impact_usd"))
+            .withColumn("months_affected", F.row_number().over(so_far).cast("long")))

@@ -264,7 +264,8 @@ FOREST_SCHEMA_COLUMNS = ["series_id", "feature", "importance", "train_rows", "tr
 def model_eval(split_features: DataFrame, coefficients: DataFrame) -> DataFrame:
     """Seasonal naive, ridge and random forest scores per series, for display sorted by MAPE."""
     forest = score(forest_predictions(split_features), "random_forest")
-    return baseline_eval(split_features).unionByName(ridge_eval(split_features, coefficients)).unionByName(forest)
+    return baseline_eval(split_features).unionByName(ridge_eval(split_features, coefficients)).unionByName(
+        forest).orderBy("series_id", F.asc_nulls_last("mape_pct"), "model")
 
 
 def champion(evaluations: DataFrame) -> DataFrame:
@@ -310,6 +311,8 @@ def recursive_forecast(series_pdf: pd.DataFrame, model: str, horizon: int = HORI
     x = np.array(rows_x) if rows_x else np.zeros((0, len(FEATURES)))
     y = ys[WARMUP:]
     n_train = max(len(y) - TEST_ROWS, 0)
+    if not n_train and model != "seasonal_naive":
+        return pd.DataFrame(columns=cols)  # too short to fit a model on
     xt, yt = x[:n_train], y[:n_train]
     if model == "ridge" and n_train > 0:
         b, w = ridge_fit(xt, yt)

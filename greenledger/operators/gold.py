@@ -95,6 +95,11 @@ def number_silver(silver: DataFrame) -> DataFrame:
     return with_row_number(silver, FACT_ORDER, "fact_no")
 
 
+def leave_unnumbered(silver: DataFrame) -> DataFrame:
+    """Silver rows with a null ``fact_no``, for facts whose ids nobody reads."""
+    return silver.withColumn("fact_no", F.lit(None).cast("long"))
+
+
 def fact_usage(numbered: DataFrame) -> DataFrame:
     cols = columns(GOLD_DDL["fact_usage"])
     return numbered.select(

@@ -127,3 +127,45 @@ def green_flag(silver: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
     return silver.select("usage_date", "resource_id",
                          F.when(candidate, F.lit("green_migration"))
                          .otherwise(F.col("optimization_category")).alias("optimization_category"))
+
+
+def _rounded(column: str, digits: int):
+    return F.format_string(f"%.{digits}f", F.round(column, digits))
+
+
+def explain(recs: DataFrame, stats: DataFrame, regions: DataFrame) -> DataFrame:
+    """Confidence, reason and action of every recommendation.
+
+    ``stats`` are the statistics the rules saw; ``regions`` has each resource's region_name.
+    """
+    facts = recs.join(stats.drop("resource_name", "department").withColumnRenamed("resource_id", "affected_resource"),
+                      "affected_resource").join(regions, F.col("affected_resource") == F.col("resource_id"))
+    name = F.col("affected_resource")
+    texts = {
+        1: ("High (Deterministic)",
+            F.concat(F.lit("Resource has been idle for "), "idle_days", F.lit(" days with mean CPU of "),
+                     _rounded("mean_cpu", 1), F.lit("%.")),
+            F.concat(F.lit("Terminate or snapshot and delete zombie resource "), name, F.lit("."))),
+        2: ("High (P95 Telemetry)",
+            F.concat(F.lit("P95 peak CPU is only "), _rounded("p95_cpu", 1), F.lit("% and RAM is "),
+                     _rounded("p95_ram", 1), F.lit("% on "), _rounded("provisioned_vcpu", 0), F.lit(" vCPUs.")),
+            F.concat(F.lit("Downsize "), name, F.lit(" from "), "resource_type", F.lit(" to next smaller instance tier."))),
+        3: ("High (Zero Read Access)",
+            F.concat(F.lit("Standard storage bucket has near-zero read IOPS ("), _rounded("mean_read_iops", 2),
+                     F.lit(") and minimal egress.")),
+            F.concat(F.lit("Configure Object Lifecycle Management on "), name, F.lit(" to auto-transition to colder storage."))),
+        4: ("High (Carbon Arbitrage)",
+            F.concat(F.lit("Non-production workload hosted in "), "region_name", F.lit(" with high carbon grid ("),
+                     _rounded("grid_carbon_intensity_gco2_per_kwh", 1), F.lit(" g/kWh).")),
+            F.concat(F.lit("Migrate "), name, F.lit(" to a low-carbon region to eliminate ~90% operational carbon."))),
+    }
+
+    def by_rule(part: int):
+        text = F.lit(None).cast("string")
+        for rule, parts in texts.items():
+            value = F.lit(parts[part]) if isinstance(parts[part], str) else parts[part]
+            text = F.when(F.col("rule_triggered") == RULES[rule][0], value).otherwise(text)
+        return text
+
+    return facts.select("recommendation_id", "affected_resource", "rule_triggered", by_rule(0).alias("confidence"),
+                        by_rule(1).alias("reason"), by_rule(2).alias("action_item"))

@@ -69,6 +69,3 @@ def lookup_resource(dim_resource: DataFrame, fact_cost: DataFrame, resource_id:
                     F.coalesce(F.col("total_net_cost_usd"), F.lit(0.0)).alias("total_net_cost_usd"),
                     F.coalesce(F.col("active_days"), F.lit(0)).cast("long").alias("active_days")))
 
-
-def top_rows(df: DataFrame, order: list[Column], n: int) -> DataFrame:
-    return df.orderBy(*order).limit(n)

@@ -30,8 +30,11 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deduplicated, trimmed, bounded silver rows: one per (usage_date, resource_id)."""
-    return silver_rows(spark, tables_dir)
+    """Write the silver table, one row per (usage_date, resource_id), and return it."""
+    out = new_run_dir(spark, "silver") + "/silver"
+    rows = silver_rows(spark, tables_dir)
+    rows.write.parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)
 
 
 def silver_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +138,7 @@ def write_tables(spark: SparkSession, frames: dict[str, DataFrame], folder: str)
              .write.mode("overwrite").partitionBy("usage_date").parquet(path))
         else:
             df.write.mode("overwrite").parquet(path)
-        rows.append((name, spark.read.parquet(path).count()))
+        rows.append((name, spark.read.schema(df.schema).parquet(path).count()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

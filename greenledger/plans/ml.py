@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from greenledger.operators import anomaly, recommend, silver
 from greenledger.sources.tables import Tables
@@ -51,3 +52,40 @@ def green_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["usage_date", "resource_id", "grid_carbon_intensity_gco2_per_kwh", "environment",
             "optimization_category"]
     return recommend.green_flag(_silver(spark, tables_dir, cols))
+
+
+def resource_cost_anomaly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detected anomalies and their impact per resource and month."""
+    return anomaly.monthly_history(detect_anomalies(spark, tables_dir))
+
+
+def lookup_anomaly(spark: SparkSession, tables_dir: str, anomaly_id: str | None = None) -> DataFrame:
+    """One detected anomaly by exact id; without an id, the one with the largest impact."""
+    found = detect_anomalies(spark, tables_dir)
+    if anomaly_id is not None:
+        return found.where(F.col("anomaly_id") == anomaly_id)
+    return found.orderBy(F.desc("financial_impact_usd"), "resource_id", "usage_date").limit(1)
+
+
+def _explained(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Recommendations and their explanations, from one set of statistics."""
+    rows = _silver(spark, tables_dir, [*recommend.STAT_INPUTS, "region_name"])
+    stats = recommend.resource_stats(rows)
+    recs = recommend.recommendations(stats)
+    regions = rows.groupBy("resource_id").agg(F.min_by("region_name", "usage_date").alias("region_name"))
+    return recs, recommend.explain(recs, stats, regions)
+
+
+def recommendation_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confidence, reason and action of every savings recommendation."""
+    return _explained(spark, tables_dir)[1]
+
+
+def lookup_recommendation(spark: SparkSession, tables_dir: str, recommendation_id: str | None = None) -> DataFrame:
+    """One recommendation with its reason by exact id; without an id, the one that saves most."""
+    recs, details = _explained(spark, tables_dir)
+    if recommendation_id is not None:
+        one = recs.where(F.col("recommendation_id") == recommendation_id)
+    else:
+        one = recs.orderBy(F.desc("estimated_monthly_saving_usd"), "affected_resource").limit(1)
+    return one.join(details.drop("affected_resource", "rule_triggered"), "recommendation_id")

@@ -131,7 +131,7 @@ def _section(name: str, df: DataFrame, order: list, n: int | None = None) -> Dat
 
 
 def fact_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Grounding facts: estate overview plus top five anomalies, recommendations and regions."""
+    """Grounding facts: estate overview plus top five anomalies and recommendations, and every region."""
     t = Tables(spark, tables_dir)
     s = silver.clean(t.usage_export()).persist()
     recs = recommend.recommendations(recommend.resource_stats(s))
@@ -149,7 +149,7 @@ def fact_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
                  [F.col("financial_impact_usd").desc(), "resource_id", "usage_date"], 5),
         _section("top_recommendations", recs, [F.col("estimated_monthly_saving_usd").desc(), "affected_resource"], 5),
         _section("regions", carbon.carbon_by_region(s, t.region_catalog()),
-                 [F.col("total_carbon_kg").desc(), "region_id"], 5),
+                 [F.col("total_carbon_kg").desc(), "region_id"]),
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
 

@@ -7,6 +7,8 @@ tables write them under a fresh run folder below the session's checkpoint root.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,15 @@ from greenledger.session import new_run_dir, table_exists
 from greenledger.sources.tables import Tables
 
 MART_FROM_ANOMALY = "mart_anomalies"
+log = logging.getLogger(__name__)
+
 
+def warehouse_frames(spark: SparkSession, tables_dir: str, names: list[str],
+                     numbered: bool = True) -> dict[str, DataFrame]:
+    """Lazy gold/mart DataFrames for ``names`` (dependencies resolved, silver built once).
 
-def warehouse_frames(spark: SparkSession, tables_dir: str, names: list[str]) -> dict[str, DataFrame]:
-    """Lazy gold/mart DataFrames for ``names`` (dependencies resolved, silver built once)."""
+    Fact ids need every row sorted; with ``numbered`` false they are null, for jobs that use no id.
+    """
     wanted = set(names)
     if MART_FROM_ANOMALY in wanted:
         wanted.add("fact_anomaly")
@@ -32,11 +39,11 @@ def warehouse_frames(spark: SparkSession, tables_dir: str, names: list[str]) ->
     if len(wanted) > 1:
         s = s.persist()
     frames: dict[str, DataFrame] = {}
-    numbered = None
+    rows = None
     for name in sorted(wanted, key=lambda n: (n == MART_FROM_ANOMALY, n)):
         if name in ("fact_usage", "fact_cost", "fact_carbon"):
-            numbered = numbered if numbered is not None else gold.number_silver(s)
-            frames[name] = getattr(gold, name)(numbered)
+            rows = rows if rows is not None else (gold.number_silver if numbered else gold.leave_unnumbered)(s)
+            frames[name] = getattr(gold, name)(rows)
         elif name == "fact_anomaly":
             frames[name] = gold.fact_anomaly(s, t.anomaly_causes())
         elif name == "dim_region":
@@ -52,18 +59,16 @@ def warehouse_frames(spark: SparkSession, tables_dir: str, names: list[str]) ->
     return frames
 
 
-def sql_surface(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Run one named view or analytical query over freshly built gold and mart tables."""
-    views.register(warehouse_frames(spark, tables_dir, views.READS[name]))
-    return views.run(spark, name)
+def named_statement(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One named view or analytical query over freshly built gold and mart tables."""
+    return views.build(name, warehouse_frames(spark, tables_dir, views.STATEMENTS[name][0], numbered=False))
 
 
 def _sql_job(name: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return sql_surface(spark, tables_dir, name)
+        return named_statement(spark, tables_dir, name)
     job.__name__ = name
-    text = (views.VIEWS.get(name) or views.QUERIES[name]).strip().splitlines()[0]
-    job.__doc__ = f"The ``{name}`` statement of the SQL surface ({text.strip()} ...)."
+    job.__doc__ = f"The named statement ``{name}``."
     return job
 
 
@@ -99,7 +104,7 @@ def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_referential(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fact foreign key value exists in its dimension."""
-    return checks.check_referential(warehouse_frames(spark, tables_dir, GOLD_NAMES[:-1]))
+    return checks.check_referential(warehouse_frames(spark, tables_dir, GOLD_NAMES[:-1], numbered=False))
 
 
 def check_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,12 +114,12 @@ def check_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cost, carbon and utilisation invariants of the facts."""
-    return checks.check_invariants(warehouse_frames(spark, tables_dir, ["fact_usage", "fact_cost", "fact_carbon"]))
+    return checks.check_invariants(warehouse_frames(spark, tables_dir, ["fact_usage", "fact_cost", "fact_carbon"], numbered=False))
 
 
 def check_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cost summary mart total equals the cost fact total within 0.05."""
-    f = warehouse_frames(spark, tables_dir, ["mart_cost_summary", "fact_cost"])
+    f = warehouse_frames(spark, tables_dir, ["mart_cost_summary", "fact_cost"], numbered=False)
     return checks.check_reconcile(f["mart_cost_summary"], f["fact_cost"])
 
 
@@ -131,12 +136,12 @@ def check_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(resource, day) keys occurring more than once in the cost fact."""
-    return checks.duplicate_keys(warehouse_frames(spark, tables_dir, ["fact_cost"])["fact_cost"])
+    return checks.duplicate_keys(warehouse_frames(spark, tables_dir, ["fact_cost"], numbered=False)["fact_cost"])
 
 
 def date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First day, last day and distinct days of the cost fact."""
-    return checks.date_range(warehouse_frames(spark, tables_dir, ["fact_cost"])["fact_cost"])
+    return checks.date_range(warehouse_frames(spark, tables_dir, ["fact_cost"], numbered=False)["fact_cost"])
 
 
 # --- written layers and the warehouse ------------------------------------------------
@@ -168,12 +173,17 @@ def day_clustered(df: DataFrame, name: str) -> DataFrame:
     return df.repartitionByRange(part, cluster[0]).sortWithinPartitions(part, *cluster)
 
 
+def read_layer(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A written layer table with its declared schema, so one without any row can be read too."""
+    return spark.read.schema(table_schema(name)).parquet(path)
+
+
 def count_tables(spark: SparkSession, folder: str, names=WAREHOUSE_TABLES, missing: int | None = 0) -> DataFrame:
     """Row count of each named table under ``folder``; ``missing`` when it does not exist."""
     rows = []
     for name in names:
         path = f"{folder}/{name}"
-        rows.append((name, spark.read.parquet(path).count() if table_exists(spark, path) else missing))
+        rows.append((name, read_layer(spark, path, name).count() if table_exists(spark, path) else missing))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -197,14 +207,15 @@ def load_table(spark: SparkSession, source: str, target: str, name: str) -> tupl
         return (name, "skipped", None)
     try:
         schema = table_schema(name)
-        data = spark.read.parquet(source).select(*[F.col(f.name).cast(f.dataType) for f in schema])
+        data = read_layer(spark, source, name).select(*schema.fieldNames())
         if name in PARTITION_COLUMN:
             writer = day_clustered(data, name).write.mode("overwrite").partitionBy(PARTITION_COLUMN[name])
         else:
             writer = data.write.mode("overwrite")
         writer.option("partitionOverwriteMode", "static").parquet(target)
-        return (name, "loaded", spark.read.parquet(target).count())
+        return (name, "loaded", read_layer(spark, target, name).count())
     except Exception:  # a failed table is reported, the others still load
+        log.exception("loading %s failed", name)
         return (name, "failed", None)
 
 
@@ -215,7 +226,7 @@ def load_warehouse(spark: SparkSession, layer_folder: str, warehouse_folder: str
 
 
 def open_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {n: spark.read.parquet(f"{folder}/{n}") for n in WAREHOUSE_TABLES
+    return {n: read_layer(spark, f"{folder}/{n}", n) for n in WAREHOUSE_TABLES
             if table_exists(spark, f"{folder}/{n}")}
 
 
@@ -227,7 +238,7 @@ def warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     status.count()
     loaded = open_tables(spark, f"{run}/warehouse")
     views.register(loaded)
-    views.register_views(spark)
+    views.register_views(loaded)
     checks.checks_sql(loaded).write.mode("overwrite").parquet(f"{run}/check_results")
     return status
 
@@ -262,8 +273,9 @@ def schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         if not table_exists(spark, path):
             rows.append((name, None, "table_missing"))
             continue
-        present = spark.read.parquet(path).columns
         declared = table_schema(name).fieldNames()
+        empty = read_layer(spark, path, name).isEmpty()
+        present = declared if empty else spark.read.parquet(path).columns
         rows += [(name, c, "missing") for c in declared if c not in present]
         rows += [(name, c, "extra") for c in present if c not in declared]
     return spark.createDataFrame(rows, "table_name string, column_name string, issue string")
@@ -278,7 +290,7 @@ def partitioned_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name in facts:
         path = f"{run}/{name}"
         day_clustered(frames[name], name).write.mode("overwrite").partitionBy("usage_date").parquet(path)
-        counts = (spark.read.parquet(path).groupBy("usage_date").agg(F.count(F.lit(1)).alias("row_count"))
+        counts = (read_layer(spark, path, name).groupBy("usage_date").agg(F.count(F.lit(1)).alias("row_count"))
                   .select(F.lit(name).alias("table_name"), "usage_date", "row_count"))
         out = counts if out is None else out.unionByName(counts)
     return out

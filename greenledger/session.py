@@ -67,14 +67,21 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table can be opened at ``path`` (reads only its footer)."""
-    from pyspark.errors import AnalysisException
+    """Whether a table has been written at ``path``, with or without rows."""
+    return _status(spark, path) is not None
 
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever file system it names."""
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()
 
-__all__ = ["build_session", "ensure_checkpoint_dir", "new_run_dir", "table_exists"]
+
+def _status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.getFileStatus(place) if system.exists(place) else None
+
+
+__all__ = ["build_session", "ensure_checkpoint_dir", "is_folder", "new_run_dir", "table_exists"]
