@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from greenledger.schemas import RAW_DDL, struct
 
 # CSV text layout: RFC 4180 quoting, microsecond UTC timestamps, white space kept; a null is
-# written as \N and an empty text as an empty field.
+# written as \N and an empty text as a quoted empty field.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -15,7 +15,6 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "multiLine": "true",
     "nullValue": "\\N",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

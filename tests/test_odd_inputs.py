@@ -31,9 +31,9 @@ def test_tables_without_rows_are_written_loaded_and_counted(spark, calm_tables):
     assert {s for s, _ in status.values()} == {"loaded"}
 
 
-def test_fact_bundle_has_every_region(spark, small_tables_dir):
-    rows = reports.fact_bundle(spark, small_tables_dir).where("section = 'regions'").collect()
-    regions = layers.silver_rows(spark, small_tables_dir, ["region_id", "region_name"]).distinct().count()
+def test_fact_bundle_has_every_region(spark, tables_dir):
+    rows = reports.fact_bundle(spark, tables_dir).where("section = 'regions'").collect()
+    regions = layers.silver_rows(spark, tables_dir, ["region_id", "region_name"]).distinct().count()
     assert len(rows) == regions > 5
     carbon = [json.loads(r.details)["total_carbon_kg"] for r in sorted(rows, key=lambda r: r.item_rank)]
     assert carbon == sorted(carbon, reverse=True)
