@@ -14,6 +14,7 @@ higher-order functions, all inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,13 +48,13 @@ def _quantile(sorted_values: Column, size: int, p: float) -> Column:
 
 
 def rolling_stats(series: DataFrame, entity: str = "resource_id", time: str = "usage_date",
-                  value: str = "value", window: int = 14) -> DataFrame:
+                  value: str = "value", window: int = 14, first: Sequence[str] = ()) -> DataFrame:
     """Trailing statistics of ``value`` over the ``window`` rows before each point.
 
     Input: one row per (entity, time) with a numeric ``value``.  Output: one row per
     point at position >= ``window`` of series with at least ``window + 2`` points:
     entity, time, value, hist_mean, hist_std (population), hist_median, hist_mad,
-    hist_q1, hist_q3.
+    hist_q1, hist_q3, and the columns named in ``first`` as the series' first row has them.
     """
     ordered = Window.partitionBy(entity).orderBy(time)
     whole = Window.partitionBy(entity)
@@ -68,14 +69,15 @@ def rolling_stats(series: DataFrame, entity: str = "resource_id", time: str = "u
         F.avg(x).over(frame).alias("hist_mean"),
         F.stddev_pop(x).over(frame).alias("hist_std"),
         F.percentile(x, [0.25, 0.5, 0.75]).over(frame).alias("_q"),
-        F.collect_list(x).over(frame).alias("_h"))
+        F.collect_list(x).over(frame).alias("_h"),
+        *[F.first(c).over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias(c) for c in first])
     kept = staged.filter((F.col("_pos") >= window) & (F.col("_len") >= window + 2))
     median = F.col("_q")[1]
     deviations = F.array_sort(F.transform(F.col("_h"), lambda v: F.abs(v - median)))
     return kept.select(
         entity, time, "value", "hist_mean", "hist_std", median.alias("hist_median"),
         _quantile(deviations, window, 0.5).alias("hist_mad"),
-        F.col("_q")[0].alias("hist_q1"), F.col("_q")[2].alias("hist_q3"))
+        F.col("_q")[0].alias("hist_q1"), F.col("_q")[2].alias("hist_q3"), *first)
 
 
 def score_points(stats: DataFrame, cfg: DetectorConfig = DetectorConfig()) -> DataFrame:
@@ -110,15 +112,13 @@ def daily_resource_cost(silver: DataFrame) -> DataFrame:
 
 def detect_anomalies(silver: DataFrame, cfg: DetectorConfig = DetectorConfig()) -> DataFrame:
     """Flagged (resource, day) points with method, score, severity, impact and explanation."""
-    series = daily_resource_cost(silver)
-    first_service = (series.groupBy("resource_id")
-                     .agg(F.min_by("service_name", "usage_date").alias("service_name")))
-    flagged = score_points(rolling_stats(series, window=cfg.window), cfg).filter("flagged")
+    stats = rolling_stats(daily_resource_cost(silver), window=cfg.window, first=["service_name"])
+    flagged = score_points(stats, cfg).filter("flagged")
     use_mad = F.col("mad_score") > cfg.mad_threshold
     method = F.when(use_mad, F.lit("Rolling Modified MAD")).otherwise(F.lit("Rolling Z-Score"))
     score = F.when(use_mad, F.col("mad_score")).otherwise(F.col("z_score"))
     shaped = flagged.select(
-        "resource_id", "usage_date", "value", "hist_median", "gap", "surge_pct",
+        "resource_id", "service_name", "usage_date", "value", "hist_median", "gap", "surge_pct",
         method.alias("detection_method"), score.alias("_score"),
         severity(F.col("gap"), F.col("surge_pct")).alias("severity"))
     per_day = Window.partitionBy("usage_date").orderBy("resource_id")
@@ -129,12 +129,11 @@ def detect_anomalies(silver: DataFrame, cfg: DetectorConfig = DetectorConfig())
         F.col("detection_method"), F.round("_score", 2))
     anomaly_id = F.concat(F.lit("ANOM-"), F.date_format("usage_date", "yyyyMMdd"), F.lit("-"),
                           F.format_string("%03d", F.row_number().over(per_day)))
-    return (shaped.join(first_service, "resource_id", "left")
-            .select(anomaly_id.alias("anomaly_id"), "resource_id", "service_name", "usage_date",
-                    F.round("value", 2).alias("observed_value"),
-                    F.round("hist_median", 2).alias("expected_value"),
-                    F.round("_score", 2).alias("anomaly_score"), "detection_method", "severity",
-                    F.round("gap", 2).alias("financial_impact_usd"), explanation.alias("explanation")))
+    return shaped.select(
+        anomaly_id.alias("anomaly_id"), "resource_id", "service_name", "usage_date",
+        F.round("value", 2).alias("observed_value"), F.round("hist_median", 2).alias("expected_value"),
+        F.round("_score", 2).alias("anomaly_score"), "detection_method", "severity",
+        F.round("gap", 2).alias("financial_impact_usd"), explanation.alias("explanation"))
 
 
 def anomaly_rollup(anomalies: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Integrity checks over the star schema and marts, each a (category, test_name, passed, details) row.
 
-Every check is one aggregation over its table; the rows of several checks are
-``unionByName``-ed so a whole suite runs as one Spark job with parallel branches.
+Everything a table has to satisfy by itself is measured in one aggregation over it; the
+foreign keys of a fact are looked up together, as distinct (column, value) pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,89 +16,121 @@ from greenledger.schemas import FOREIGN_KEYS, PRIMARY_KEYS, TABLE_KEYS, table_ki
 
 USAGE_FACTS = ("fact_usage", "fact_cost", "fact_carbon")
 
+# Aggregates by name, and the checks (category, test name, passed, details) that read them.
+Measures = tuple[dict[str, Column], list[tuple[str, str, Column, Column]]]
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _row(frame: DataFrame, category: str, test_name: str, passed: Column, details: Column) -> DataFrame:
-    return frame.select(F.lit(category).alias("category"), F.lit(test_name).alias("test_name"),
-                        passed.alias("passed"), details.alias("details"))
+def _rows(stats: DataFrame, **columns: list[Column]) -> DataFrame:
+    """One output row per check from the single row of ``stats``; each column lists its values."""
+    named = zip(*[[value.alias(name) for value in values] for name, values in columns.items()], strict=True)
+    return stats.select(F.inline(F.array(*[F.struct(*row) for row in named])))
 
 
-def check_primary_keys(gold: dict[str, DataFrame]) -> DataFrame:
-    rows = []
-    for table, key in PRIMARY_KEYS.items():
-        stats = gold[table].agg(F.count(F.lit(1)).alias("n"), F.countDistinct(key).alias("d"),
-                                F.count_if(F.col(key).isNull()).alias("z"))
-        passed = (F.col("z") == 0) & (F.col("d") == F.col("n"))
-        details = F.format_string(f"{key}: %d rows, %d distinct, %d null", "n", "d", "z")
-        rows.append(_row(stats, "primary_key", f"pk_{table}", passed, details))
-    return _union(rows)
+def _verdicts(stats: DataFrame, checks: Iterable[tuple[str, str, Column, Column]]) -> DataFrame:
+    category, test_name, passed, details = zip(*checks, strict=True)
+    return _rows(stats, category=[F.lit(c) for c in category], test_name=[F.lit(t) for t in test_name],
+                 passed=list(passed), details=list(details))
 
 
-def check_referential(gold: dict[str, DataFrame]) -> DataFrame:
+def _key(table: str, frame: DataFrame) -> Measures:
+    key = PRIMARY_KEYS[table]
+    # Counted apart, so that only the key is shuffled.
+    distinct = frame.select(F.countDistinct(key)).scalar()
+    return ({"n": F.count(F.lit(1)), "d": distinct, "z": F.count_if(F.col(key).isNull())},
+            [("primary_key", f"pk_{table}", (F.col("z") == 0) & (F.col("d") == F.col("n")),
+              F.format_string(f"{key}: %d rows, %d distinct, %d null", "n", "d", "z"))])
+
+
+def _completeness(table: str, frame: DataFrame) -> Measures:
+    empty_cells = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("long") for c in frame.columns])
+    return ({"cells": F.coalesce(F.sum(empty_cells), F.lit(0))},
+            [("completeness", f"nulls_{table}", F.col("cells") == 0, F.format_string("%d null cells", "cells"))])
+
+
+def _gap(name: str, gap: Column, tolerance: float) -> Measures:
+    return ({"gap": F.coalesce(F.max(F.abs(gap)), F.lit(0.0))},
+            [("invariant", name, F.col("gap") < tolerance, F.format_string("max gap %.6f", "gap"))])
+
+
+def _invariants(table: str, frame: DataFrame) -> Measures:
+    c = F.col
+    if table == "fact_cost":
+        return _gap("net_equals_list_minus_discount",
+                    c("list_cost_usd") - c("discount_amount_usd") - c("net_cost_usd"), 0.001)
+    if table == "fact_carbon":
+        return _gap("carbon_total_equals_scopes",
+                    c("scope2_location_based_gco2e") + c("scope3_embodied_gco2e") - c("total_carbon_gco2e"), 0.002)
+    if table == "fact_usage":
+        outside = [F.count_if((c(f"avg_{load}") < 0) | (c(f"avg_{load}") > 100) | (c(f"max_{load}") < c(f"avg_{load}")))
+                   for load in ("cpu_utilization_pct", "memory_utilization_pct")]
+        return ({"outside": outside[0] + outside[1]},
+                [("invariant", "utilization_bounds", c("outside") == 0,
+                  F.format_string("%d rows out of bounds", "outside"))])
+    return {}, []
+
+
+def _measure(gold: dict[str, DataFrame], tables: Iterable[str], *kinds) -> DataFrame:
+    """The checks of all ``kinds``, with one aggregation per table."""
     rows = []
-    for fact in USAGE_FACTS:
-        for column, dim in FOREIGN_KEYS.items():
-            dim_key = PRIMARY_KEYS[dim]
-            keys = gold[fact].select(column).distinct()
-            orphans = keys.join(gold[dim].select(F.col(dim_key).alias(column)), column, "left_anti")
-            stats = orphans.agg(F.count(F.lit(1)).alias("o"))
-            details = F.format_string(f"{column} -> {dim}.{dim_key}: %d orphan values", "o")
-            rows.append(_row(stats, "referential", f"fk_{fact}_{column}", F.col("o") == 0, details))
+    for table in tables:
+        found = [kind(table, gold[table]) for kind in kinds]
+        stats = gold[table].agg(*[measure.alias(name) for measures, _ in found for name, measure in measures.items()])
+        rows.append(_verdicts(stats, [check for _, checks in found for check in checks]))
     return _union(rows)
 
 
-def null_cells(df: DataFrame) -> Column:
-    return reduce(lambda a, b: a + b, [F.count_if(F.col(c).isNull()) for c in df.columns])
+def check_primary_keys(gold: dict[str, DataFrame]) -> DataFrame:
+    return _measure(gold, PRIMARY_KEYS, _key)
 
 
 def check_nulls(gold: dict[str, DataFrame]) -> DataFrame:
-    rows = []
-    for table in PRIMARY_KEYS:
-        stats = gold[table].agg(null_cells(gold[table]).alias("z"))
-        rows.append(_row(stats, "completeness", f"nulls_{table}", F.col("z") == 0,
-                         F.format_string("%d null cells", "z")))
-    return _union(rows)
+    return _measure(gold, PRIMARY_KEYS, _completeness)
 
 
 def check_invariants(gold: dict[str, DataFrame]) -> DataFrame:
-    cost = gold["fact_cost"].agg(F.max(F.abs(F.col("list_cost_usd") - F.col("discount_amount_usd")
-                                             - F.col("net_cost_usd"))).alias("g"))
-    carbon = gold["fact_carbon"].agg(F.max(F.abs(F.col("scope2_location_based_gco2e")
-                                                 + F.col("scope3_embodied_gco2e")
-                                                 - F.col("total_carbon_gco2e"))).alias("g"))
-    u = gold["fact_usage"]
-
-    def bad_bounds(avg: str, mx: str) -> Column:
-        a, m = F.col(avg), F.col(mx)
-        return F.count_if((a < 0) | (a > 100) | (m < a))
-
-    usage = u.agg((bad_bounds("avg_cpu_utilization_pct", "max_cpu_utilization_pct")
-                   + bad_bounds("avg_memory_utilization_pct", "max_memory_utilization_pct")).alias("b"))
-    return _union([
-        _row(cost, "invariant", "net_equals_list_minus_discount",
-             F.coalesce(F.col("g") < 0.001, F.lit(True)), F.format_string("max gap %.6f", F.coalesce("g", F.lit(0.0)))),
-        _row(carbon, "invariant", "carbon_total_equals_scopes",
-             F.coalesce(F.col("g") < 0.002, F.lit(True)), F.format_string("max gap %.6f", F.coalesce("g", F.lit(0.0)))),
-        _row(usage, "invariant", "utilization_bounds", F.col("b") == 0,
-             F.format_string("%d rows out of bounds", "b")),
-    ])
+    return _measure(gold, USAGE_FACTS, _invariants)
+
+
+def _orphans(tables: dict[str, DataFrame], facts: Iterable[str], columns: Iterable[str]) -> DataFrame:
+    """Foreign key values that their dimension lacks: fact, column, value, and the rows that use them."""
+    def pairs(frame: DataFrame, names: dict[str, str]) -> DataFrame:
+        return _rows(frame, column=[F.lit(c) for c in names], value=[F.col(n).cast("string") for n in names.values()])
+
+    used = _union([pairs(tables[fact], {c: c for c in columns}).groupBy("column", "value")
+                   .agg(F.count(F.lit(1)).alias("rows")).withColumn("fact", F.lit(fact)) for fact in facts])
+    known = _union([pairs(tables[FOREIGN_KEYS[c]], {c: PRIMARY_KEYS[FOREIGN_KEYS[c]]}) for c in columns])
+    return used.join(known, ["column", "value"], "left_anti")
+
+
+def check_referential(gold: dict[str, DataFrame]) -> DataFrame:
+    keys = [(fact, column) for fact in USAGE_FACTS for column in FOREIGN_KEYS]
+    counts = _orphans(gold, USAGE_FACTS, FOREIGN_KEYS).agg(*[
+        F.count_if((F.col("fact") == fact) & (F.col("column") == column)).alias(f"{fact}_{column}")
+        for fact, column in keys])
+    return _verdicts(counts, [
+        ("referential", f"fk_{fact}_{column}", F.col(f"{fact}_{column}") == 0,
+         F.format_string(f"{column} -> {FOREIGN_KEYS[column]}.{PRIMARY_KEYS[FOREIGN_KEYS[column]]}: %d orphan values",
+                         f"{fact}_{column}")) for fact, column in keys])
 
 
 def check_reconcile(mart_cost_summary: DataFrame, fact_cost: DataFrame, tolerance: float = 0.05) -> DataFrame:
     fact_total = fact_cost.select(F.coalesce(F.sum("net_cost_usd"), F.lit(0.0))).scalar()
     stats = mart_cost_summary.agg(F.coalesce(F.sum("total_net_cost_usd"), F.lit(0.0)).alias("m")).select(
         "m", fact_total.alias("f"))
-    gap = F.abs(F.col("m") - F.col("f"))
-    return _row(stats, "reconciliation", "mart_cost_summary_net_total", gap < tolerance,
-                F.format_string("mart %.2f vs fact %.2f", "m", "f"))
+    return _verdicts(stats, [("reconciliation", "mart_cost_summary_net_total",
+                              F.abs(F.col("m") - F.col("f")) < tolerance,
+                              F.format_string("mart %.2f vs fact %.2f", "m", "f"))])
 
 
 def integrity_checks(gold: dict[str, DataFrame], mart_cost_summary: DataFrame) -> DataFrame:
-    return _union([check_primary_keys(gold), check_referential(gold), check_nulls(gold),
-                   check_invariants(gold), check_reconcile(mart_cost_summary, gold["fact_cost"])])
+    dimensions = [table for table in PRIMARY_KEYS if table not in USAGE_FACTS]
+    return _union([_measure(gold, dimensions, _key, _completeness),
+                   _measure(gold, USAGE_FACTS, _key, _completeness, _invariants),
+                   check_referential(gold), check_reconcile(mart_cost_summary, gold["fact_cost"])])
 
 
 def check_summary(checks: DataFrame) -> DataFrame:
@@ -116,45 +149,40 @@ def date_range(fact_cost: DataFrame) -> DataFrame:
                          F.countDistinct("usage_date").alias("distinct_days"))
 
 
-def _sql_row(frame: DataFrame, name: str, passed: Column, metric: Column) -> DataFrame:
-    return frame.select(F.lit(name).alias("check_name"), passed.alias("passed"),
-                        metric.cast("double").alias("metric"))
-
-
 def checks_sql(tables: dict[str, DataFrame]) -> DataFrame:
     """The warehouse check suite: nulls, duplicates, negatives, prices, orphans, dates, anomaly count."""
+    def zero(stats: DataFrame, names: dict[str, str]) -> DataFrame:
+        """A check for each named count, passed when it is zero."""
+        return _rows(stats, check_name=[F.lit(n) for n in names], passed=[F.col(m) == 0 for m in names.values()],
+                     metric=[F.col(m).cast("double") for m in names.values()])
+
+    c, cost = F.col, tables["fact_cost"]
     rows = []
-    ids = {"fact_cost": "cost_fact_id", "fact_usage": "usage_fact_id", "fact_carbon": "carbon_fact_id",
-           "fact_anomaly": "anomaly_fact_id"}
-    for table, id_col in ids.items():
-        bad = tables[table].agg(F.count_if(F.col(id_col).isNull() | F.col("date_key").isNull()
-                                           | F.col("resource_id").isNull()
-                                           | F.col("usage_date").isNull()).alias("m"))
-        rows.append(_sql_row(bad, f"nulls_{table}_keys", F.col("m") == 0, F.col("m")))
-    cost = tables["fact_cost"]
-    dup = duplicate_keys(cost).agg(F.count(F.lit(1)).alias("m"))
-    rows.append(_sql_row(dup, "duplicate_resource_day", F.col("m") == 0, F.col("m")))
-    neg = cost.agg(F.count_if((F.col("list_cost_usd") < 0) | (F.col("discount_amount_usd") < 0)
-                              | (F.col("net_cost_usd") < 0)).alias("m"))
-    rows.append(_sql_row(neg, "non_negative_costs", F.col("m") == 0, F.col("m")))
-    price = cost.agg(F.count_if(~(F.abs(F.col("list_cost_usd") - F.col("discount_amount_usd")
-                                        - F.col("net_cost_usd")) <= 0.01)).alias("m"))
-    rows.append(_sql_row(price, "price_consistency", F.col("m") == 0, F.col("m")))
-    for name, (column, dim) in {"orphans_resource": ("resource_id", "dim_resource"),
-                                "orphans_service": ("service_id", "dim_service"),
-                                "orphans_region": ("region_id", "dim_region"),
-                                "orphans_date": ("date_key", "dim_date")}.items():
-        dim_keys = tables[dim].select(F.col(column).alias("_k")).distinct()
-        orphans = cost.join(dim_keys, cost[column] == dim_keys["_k"], "left_anti").agg(
-            F.count(F.lit(1)).alias("m"))
-        rows.append(_sql_row(orphans, name, F.col("m") == 0, F.col("m")))
-    dates = date_range(cost)
-    rows.append(_sql_row(dates, "date_range",
-                         F.coalesce((F.col("min_date") <= F.col("max_date")) & (F.col("distinct_days") > 0),
-                                    F.lit(False)), F.col("distinct_days")))
+    for table in (*USAGE_FACTS, "fact_anomaly"):
+        keys = [PRIMARY_KEYS[table], "date_key", "resource_id", "usage_date"]
+        measures = {"nulls": F.count_if(reduce(lambda a, b: a | b, [c(k).isNull() for k in keys]))}
+        names = {f"nulls_{table}_keys": "nulls"}
+        if table == "fact_cost":
+            amounts = ("list_cost_usd", "discount_amount_usd", "net_cost_usd")
+            gap = F.abs(c("list_cost_usd") - c("discount_amount_usd") - c("net_cost_usd"))
+            measures |= {"negative": F.count_if(reduce(lambda a, b: a | b, [c(a) < 0 for a in amounts])),
+                         "prices": F.count_if(~(gap <= 0.01))}
+            names |= {"non_negative_costs": "negative", "price_consistency": "prices"}
+        rows.append(zero(tables[table].agg(*[m.alias(n) for n, m in measures.items()]), names))
+    rows.append(zero(duplicate_keys(cost).agg(F.count(F.lit(1)).alias("m")), {"duplicate_resource_day": "m"}))
+    orphans = {"orphans_resource": "resource_id", "orphans_service": "service_id", "orphans_region": "region_id",
+               "orphans_date": "date_key"}
+    missing = _orphans(tables, ["fact_cost"], list(orphans.values())).agg(*[
+        F.coalesce(F.sum(F.when(c("column") == column, c("rows"))), F.lit(0)).alias(column)
+        for column in orphans.values()])
+    rows.append(zero(missing, orphans))
+    rows.append(date_range(cost).select(
+        F.lit("date_range").alias("check_name"),
+        F.coalesce((c("min_date") <= c("max_date")) & (c("distinct_days") > 0), F.lit(False)).alias("passed"),
+        c("distinct_days").cast("double").alias("metric")))
     mart_sum = tables["mart_anomalies"].select(F.coalesce(F.sum("incident_days_count"), F.lit(0))).scalar()
-    anomalies = tables["fact_anomaly"].agg(F.count(F.lit(1)).alias("n")).select((F.col("n") - mart_sum).alias("m"))
-    rows.append(_sql_row(anomalies, "anomaly_count_vs_mart", F.col("m") == 0, F.col("m")))
+    anomalies = tables["fact_anomaly"].agg(F.count(F.lit(1)).alias("n")).select((c("n") - mart_sum).alias("m"))
+    rows.append(zero(anomalies, {"anomaly_count_vs_mart": "m"}))
     return _union(rows)
 
 

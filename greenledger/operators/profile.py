@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenledger.functions.columns import kg
@@ -59,17 +59,19 @@ DQ_GROUPINGS = ("anomaly_type", "optimization_category", "service_family", "regi
 
 
 def dq_breakdowns(raw: DataFrame) -> DataFrame:
-    """Rows, share of rows, net and carbon per value of four groupings (anomaly type: flagged rows only)."""
-    parts = []
-    for grouping in DQ_GROUPINGS:
-        rows = raw.filter(F.col("anomaly_flag")) if grouping == "anomaly_type" else raw
-        per_value = rows.groupBy(grouping).agg(F.count(F.lit(1)).alias("row_count"),
-                                               F.sum("net_cost_usd").alias("_n"),
-                                               F.sum("total_carbon_gco2e").alias("_g"))
-        total = rows.select(F.count(F.lit(1))).scalar()
-        parts.append(per_value.select(
-            F.lit(grouping).alias("grouping"), F.col(grouping).alias("group_value"),
-            F.col("row_count").cast("long"),
-            F.round(F.col("row_count") * 100.0 / total, 2).alias("pct_of_rows"),
-            F.round("_n", 2).alias("net_cost_usd"), F.round(kg(F.col("_g")), 2).alias("total_carbon_kg")))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    """Rows, share of rows, net and carbon per value of four groupings (anomaly type: flagged rows only).
+
+    The export is read once and reduced to the combinations of the four columns, from which
+    each grouping and its total follow.
+    """
+    combinations = raw.groupBy("anomaly_flag", *DQ_GROUPINGS).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("net_cost_usd").alias("_n"), F.sum("total_carbon_gco2e").alias("_g"))
+    values = F.array(*[F.struct(F.lit(g).alias("grouping"), F.col(g).alias("group_value")) for g in DQ_GROUPINGS])
+    per_value = (combinations.select("anomaly_flag", "_rows", "_n", "_g", F.inline(values))
+                 .where((F.col("grouping") != "anomaly_type") | F.col("anomaly_flag"))
+                 .groupBy("grouping", "group_value")
+                 .agg(F.sum("_rows").alias("row_count"), F.sum("_n").alias("_n"), F.sum("_g").alias("_g")))
+    total = F.sum("row_count").over(Window.partitionBy("grouping"))
+    return per_value.select(
+        "grouping", "group_value", "row_count", F.round(F.col("row_count") * 100.0 / total, 2).alias("pct_of_rows"),
+        F.round("_n", 2).alias("net_cost_usd"), F.round(kg(F.col("_g")), 2).alias("total_carbon_kg"))

@@ -7,7 +7,7 @@ of distinct value -> count per group; utilisation is recorded with two decimals
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenledger.functions.numbering import with_running_total
@@ -78,8 +78,9 @@ def workload_points(silver: DataFrame, classes=None) -> DataFrame:
             .filter(F.col("workload_type").isNotNull() & F.col("x").isNotNull()))
 
 
-def _class_rank(points: DataFrame, value: str, name: str) -> DataFrame:
-    counts = points.groupBy("workload_type", value).agg(F.count(F.lit(1)).alias("_n"))
+def _class_rank(pairs: DataFrame, value: str, name: str) -> DataFrame:
+    """Average rank of every distinct ``value`` within its class, from counted pairs."""
+    counts = pairs.groupBy("workload_type", value).agg(F.sum("n").alias("_n"))
     ranked = with_running_total(counts, ["workload_type", value], "_n", "_before")
     # Running totals run across classes in (workload_type, value) order; subtract each
     # class's own starting offset (its smallest running total).
@@ -89,22 +90,29 @@ def _class_rank(points: DataFrame, value: str, name: str) -> DataFrame:
                     (F.col("_before") - F.col("_start") + (F.col("_n") + 1) / 2.0).alias(name)))
 
 
-def _guarded_corr(x: str, y: str):
-    """Pearson r, null when either side is constant."""
-    flat = (F.stddev_pop(x) == 0) | (F.stddev_pop(y) == 0)
-    return F.when(flat, F.lit(None).cast("double")).otherwise(F.corr(x, y))
+def _weighted_corr(x: str, y: str) -> Column:
+    """Pearson r of pairs that occur ``n`` times, null when either side is constant."""
+    dx, dy, n = F.col(x) - F.col(f"mean_{x}"), F.col(y) - F.col(f"mean_{y}"), F.col("n")
+    flat = (F.min(x) == F.max(x)) | (F.min(y) == F.max(y))
+    return F.when(~flat, F.sum(n * dx * dy) / F.sqrt(F.sum(n * dx * dx)) / F.sqrt(F.sum(n * dy * dy)))
 
 
 def usage_correlations(silver: DataFrame, classes=None, min_rows: int = MIN_CORRELATION_ROWS) -> DataFrame:
-    """Pearson and Spearman correlation of load (x) with net cost (y) per workload class."""
-    points = workload_points(silver, classes)
-    rx = _class_rank(points, "x", "rx")
-    ry = _class_rank(points, "y", "ry")
-    ranked = points.join(rx, ["workload_type", "x"]).join(ry, ["workload_type", "y"])
-    agg = ranked.groupBy("workload_type").agg(
-        F.count(F.lit(1)).alias("sample_rows"),
-        _guarded_corr("x", "y").alias("p"), _guarded_corr("rx", "ry").alias("s"))
-    return (agg.filter(F.col("sample_rows") > min_rows)
-            .select("workload_type", F.col("sample_rows").cast("long"),
-                    F.round("p", 3).alias("pearson_correlation"),
-                    F.round("s", 3).alias("spearman_correlation")))
+    """Pearson and Spearman correlation of load (x) with net cost (y) per workload class.
+
+    Equal points are counted first, so a load or cost that many rows share meets its rank once.
+    """
+    pairs = (workload_points(silver, classes).groupBy("workload_type", "x", "y")
+             .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    ranked = (pairs.join(_class_rank(pairs, "x", "rx"), ["workload_type", "x"])
+              .join(_class_rank(pairs, "y", "ry"), ["workload_type", "y"]))
+    rows = F.sum("n")
+    # One row per class.
+    means = pairs.groupBy("workload_type").agg(
+        rows.alias("sample_rows"), (F.sum(F.col("n") * F.col("x")) / rows).alias("mean_x"),
+        (F.sum(F.col("n") * F.col("y")) / rows).alias("mean_y"),
+        ((rows + 1) / 2.0).alias("mean_rx"), ((rows + 1) / 2.0).alias("mean_ry"))
+    return (ranked.join(F.broadcast(means.where(F.col("sample_rows") > min_rows)), "workload_type")
+            .groupBy("workload_type", "sample_rows")
+            .agg(F.round(_weighted_corr("x", "y"), 3).alias("pearson_correlation"),
+                 F.round(_weighted_corr("rx", "ry"), 3).alias("spearman_correlation")))

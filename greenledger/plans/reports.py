@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from greenledger.operators import (anomaly, carbon, cost, forecast, gold, profile, rating, recommend, serve,
                                    silver, usage)
 from greenledger.plans import forecasting
+from greenledger.plans.layers import silver_clean
 from greenledger.session import new_run_dir
 from greenledger.sources.tables import Tables
 
@@ -102,7 +103,7 @@ def incident_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Executive KPI row: spend, carbon, anomalies, savings, idle waste and 30-day forecast."""
-    s = _silver(spark, tables_dir).persist()
+    s = silver_clean(spark, tables_dir)
     totals = cost.cost_totals(s)
     detected = anomaly.detect_anomalies(s)
     rollup = recommend.recommendation_rollup(recommend.recommendations(recommend.resource_stats(s)))
@@ -133,7 +134,7 @@ def _section(name: str, df: DataFrame, order: list, n: int | None = None) -> Dat
 def fact_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grounding facts: estate overview plus top five anomalies and recommendations, and every region."""
     t = Tables(spark, tables_dir)
-    s = silver.clean(t.usage_export()).persist()
+    s = silver_clean(spark, tables_dir)
     recs = recommend.recommendations(recommend.resource_stats(s))
     rollup = recommend.recommendation_rollup(recs).filter(F.col("optimization_category") == "all")
     summary = carbon.carbon_summary(s)
@@ -156,7 +157,7 @@ def fact_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def root_cause_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Root-cause facts: top three critical anomalies, top three families by spend, idle waste."""
-    s = _silver(spark, tables_dir).persist()
+    s = silver_clean(spark, tables_dir)
     critical = anomaly.detect_anomalies(s).filter(F.col("severity") == "Critical")
     families = cost.cost_breakdown(s, ("service_family",))
     parts = [
@@ -175,7 +176,7 @@ BUNDLE_SCHEMA = "report string, section string, payload string"
 def report_sections(spark: SparkSession, tables_dir: str) -> dict[tuple[str, str], DataFrame]:
     """Every report section of the analytics document as a DataFrame."""
     t = Tables(spark, tables_dir)
-    s = silver.clean(t.usage_export()).persist()
+    s = silver_clean(spark, tables_dir)
     recs = recommend.recommendations(recommend.resource_stats(s))
     detected = anomaly.detect_anomalies(s)
     series = forecast.daily_series(s)
