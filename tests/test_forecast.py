@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from greenledger.operators import forecast
@@ -53,6 +54,30 @@ def test_ridge_points_floor_bands_and_horizon(spark, tables_dir):
         assert sorted(r.step for r in rows) == list(range(1, 91))
 
 
+def _features(history, day):
+    past, turn = pd.Series(history), 2 * np.pi * day.day / 31
+    return [past.iloc[-1], past.iloc[-2], past.iloc[-7], past.iloc[-14], past.tail(7).mean(), past.tail(7).std(),
+            past.tail(14).mean(), day.dayofweek >= 5, day.is_month_end, np.sin(turn), np.cos(turn),
+            *(day.dayofweek == k for k in range(7))]
+
+
+def test_ridge_forecast_feeds_its_predictions_back():
+    days = pd.date_range("2026-02-02", periods=100)
+    spend = [300 + 2 * k + 60 * (d.dayofweek < 5) + 15 * np.sin(k) for k, d in enumerate(days)]
+    got = forecast.recursive_forecast(pd.DataFrame({"series_id": "s", "usage_date": days, "y": spend}), "ridge")
+    x = np.array([[1, *_features(spend[:k], days[k])] for k in range(14, 70)], float)
+    y = np.array(spend[14:70])
+    beta = np.linalg.solve(x.T @ x + 10 * np.diag([0] + [1] * 18), x.T @ y)
+    spread = np.std(y - x @ beta)
+    for step in range(1, 91):
+        day = days[-1] + pd.Timedelta(days=step)
+        spend.append(max(100, np.array([1, *_features(spend, day)], float) @ beta))
+        row = got.iloc[step - 1]
+        assert row["predicted_cost_usd"] == pytest.approx(spend[-1], abs=0.02)
+        width = forecast.Z80 * spread * np.sqrt(1 + forecast.BAND_GROWTH * step)
+        assert row["upper_80"] == pytest.approx(spend[-1] + width, abs=0.02)
+
+
 def test_forest_fits_a_step_function_exactly():
     x = np.arange(40, dtype=float).reshape(-1, 1)
     y = np.where(x[:, 0] < 20, 5.0, 50.0)

@@ -1,6 +1,6 @@
 import pytest
 
-from greenledger.plans import pipeline, reports, streams
+from greenledger.plans import analytics, forecasting, ml, pipeline, reports, streams, warehouse
 from greenledger.plans.sql import reference_sql
 from tests.compare import assert_same
 
@@ -59,3 +59,24 @@ def test_bronze_stream_equals_batch_bronze(spark, small_tables_dir):
     cols = [c for c in batch.columns if c not in ("_ingested_at", "_batch_id")]
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
+
+
+def test_kpi_row_agrees_with_the_reports_it_sums_up(spark, small_tables_dir):
+    kpi = reports.kpi_dashboard(spark, small_tables_dir).first()
+    anomalies = ml.detect_anomalies(spark, small_tables_dir).collect()
+    assert kpi.anomalies_detected == len(anomalies) > 0
+    assert kpi.critical_anomalies == sum(r.severity == "Critical" for r in anomalies)
+    assert kpi.recommendation_count == ml.recommendations(spark, small_tables_dir).count()
+    for job, ours, theirs in ((analytics.cost_totals, "total_net_cost_usd", "total_net_cost_usd"),
+                              (analytics.carbon_summary, "total_carbon_kg", "total_carbon_kg"),
+                              (analytics.usage_overall, "idle_cost_waste_usd", "idle_cost_waste_usd")):
+        assert kpi[ours] == pytest.approx(job(spark, small_tables_dir).first()[theirs], abs=0.01)
+    points = forecasting.forecast_points(spark, small_tables_dir).where("step <= 30").collect()
+    assert any(kpi.forecast_30d_usd == pytest.approx(sum(p.predicted_cost_usd for p in points if p.series_id == s), abs=0.05)
+               for s in {p.series_id for p in points})
+
+
+def test_refresh_run_checks_the_tables_it_wrote(spark, small_tables_dir):
+    written, fresh = ({r.test_name: (r.passed, r.details) for r in job(spark, small_tables_dir).collect()}
+                      for job in (pipeline.usage_refresh_run, warehouse.integrity_checks))
+    assert written == fresh and len(fresh) == 37
