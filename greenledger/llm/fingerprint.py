@@ -13,11 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenledger.functions.lookup import small_side
+from greenledger.functions.numbering import with_row_number
 from greenledger.llm.words import mix
+from greenledger.session import ensure_checkpoint_dir
 
 SHINGLE_BYTES, FRACTION = 16, 8
 DOCS_PER_RANGE = 1000
@@ -92,16 +94,16 @@ def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
     Ids are cut into ranges of about 1,000 documents.  Each range also gets the first document
     of the range after it, so texts are shuffled once and no task sees more than its ranges.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     body = docs.select("doc_id", "text")
     span = body.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("doc_id").alias("n")).first()
     width = max(1, ((span["high"] or 0) - (span["low"] or 0) + 1) * DOCS_PER_RANGE // max(span["n"], 1))
     ranged = body.withColumn("_range", F.floor((F.col("doc_id") - F.lit(span["low"] or 0)) / width))
-    # One row per range: small enough for one task to put in order.
-    tops = ranged.groupBy("_range").agg(F.max("doc_id").alias("doc_id"))
-    order = Window.orderBy("_range")
-    last = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = F.coalesce(F.lead("_range").over(order), F.first("_range").over(last))
-    serving = tops.select("doc_id", before.alias("_range"))
+    # The largest id of each range follows the range above it; that of the last range, the first.
+    tops = with_row_number(ranged.groupBy("_range").agg(F.max("doc_id").alias("doc_id")), ["_range"], "_place")
+    above = F.col("_place") % F.lit(max(tops.count(), 1)) + 1
+    serving = (tops.select("doc_id", above.alias("_place"))
+               .join(tops.select("_place", "_range"), "_place").select("doc_id", "_range"))
     extra = (body.join(small_side(serving), "doc_id")
              .groupBy("_range", "doc_id").agg(F.min(F.coalesce("text", F.lit(""))).alias("text"))
              .select("doc_id", "text", "_range", F.lit(True).alias("_serves")))

@@ -138,7 +138,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     different texts are linked when at least 0.8 of their five-word shingles align, and groups
     are what links connect.  Letter case and the kind of white space do not count.  A text
     without words is like no other; a text under five words is one shingle.  Repeated rows are
-    exact copies.  An empty table gives an empty result.
+    exact copies, and different texts under one doc_id are one group.  An empty table gives an
+    empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     k1, k2 = text_key(F.col("text"))
@@ -150,7 +151,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     wanted = pairs.select(F.col("a").alias("doc_id"), "a", "b").unionByName(
         pairs.select(F.col("b").alias("doc_id"), "a", "b"))
     sides = (wanted.join(docs.select("doc_id", "text"), "doc_id").groupBy("a", "b")
-             .agg(F.min("text").alias("left_text"), F.max("text").alias("right_text")))
+             .agg(
+        F.min(F.when(F.col("doc_id") == F.col("a"), F.col("text"))).alias("left_text"),
+        F.min(F.when(F.col("doc_id") == F.col("b"), F.col("text"))).alias("right_text")))
     links = sides.mapInPandas(_verify, "a long, b long").checkpoint()
     roots = _components(links)
     grouped = (texts.join(roots, "id", "left")
@@ -165,6 +168,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the smallest doc_id of every near-duplicate group, all columns kept."""
+    """``docs`` with one row, that of the smallest doc_id, of every near-duplicate group; all columns kept."""
     first = (near_duplicates(docs).where("doc_id = group_id").select(F.col("doc_id").alias("_id")).distinct())
-    return docs.join(first, F.col("doc_id") == F.col("_id"), "left_semi")
+    return docs.join(first, F.col("doc_id") == F.col("_id"), "left_semi").dropDuplicates(["doc_id"])

@@ -57,4 +57,5 @@ def test_odd_rows(odd_docs):
     assert found[5].exact_copies == 3 and found[5].group_size == 3
     kept = near_dedup.keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4, 6, 7]
     assert near_dedup.near_duplicates(odd_docs.limit(0)).count() == 0
