@@ -22,6 +22,7 @@ from greenledger.session import ensure_checkpoint_dir
 
 SHINGLE, SIMILARITY = 5, 0.8
 BANDS, VALUES_PER_BAND = 16, 2
+_BLOCK = 1 << 18  # ranks held at once
 _SEEDS = mix(np.arange(1, BANDS * VALUES_PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -41,13 +42,14 @@ def order_sketch(text: str | None) -> list[int] | None:
     if not len(labelled):
         return None
     values = []
-    for seed in _SEEDS:
-        ranks = labelled * seed
-        a = int(ranks.argmin())
-        ranks[a] = np.uint64(0xFFFFFFFFFFFFFFFF)
-        b = int(ranks.argmin())
-        values.append(mix(labelled[[min(a, b)]] * np.uint64(3) + labelled[max(a, b)])[0])
-    pairs = np.array(values, np.uint64).reshape(BANDS, VALUES_PER_BAND)
+    seeds_at_once = max(1, _BLOCK // len(labelled))
+    for at in range(0, len(_SEEDS), seeds_at_once):
+        ranks = labelled * _SEEDS[at:at + seeds_at_once, None]
+        a = ranks.argmin(axis=1)
+        ranks[np.arange(len(ranks)), a] = np.uint64(0xFFFFFFFFFFFFFFFF)
+        b = ranks.argmin(axis=1)
+        values.append(mix(labelled[np.minimum(a, b)] * np.uint64(3) + labelled[np.maximum(a, b)]))
+    pairs = np.concatenate(values).reshape(BANDS, VALUES_PER_BAND)
     return mix(pairs[:, 0] * np.uint64(5) + pairs[:, 1]).astype(np.int64).tolist()
 
 
