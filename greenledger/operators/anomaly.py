@@ -166,3 +166,22 @@ def monthly_history(anomalies: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("anomaly_count"),
                  F.round(F.sum("financial_impact_usd"), 2).alias("dollar_impact_usd"))
             .withColumn("months_affected", F.row_number().over(so_far).cast("long")))
+
+
+def incident_detection(incidents: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Whether and when the detector caught each incident, and the dollar impact it saw.
+
+    An anomaly counts for every incident of its resource that covers its day.  An incident that
+    covers no day is never detected.
+    """
+    days = incidents.where("duration_days > 0").select("incident_id", "resource_id", F.explode(F.sequence(
+        F.col("start_date"), F.date_add("start_date", F.col("duration_days") - 1))).alias("usage_date"))
+    hits = days.join(anomalies, ["resource_id", "usage_date"]).groupBy("incident_id").agg(
+        F.min("usage_date").alias("first_detected"), F.count(F.lit(1)).alias("detected_days"),
+        F.sum("financial_impact_usd").alias("impact"))
+    return incidents.join(hits, "incident_id", "left").select(
+        "incident_id", "resource_id", "anomaly_type", "start_date",
+        F.col("first_detected").isNotNull().alias("detected"), "first_detected",
+        F.date_diff("first_detected", "start_date").alias("days_to_detect"),
+        F.coalesce("detected_days", F.lit(0)).cast("long").alias("detected_days"),
+        F.round(F.coalesce("impact", F.lit(0.0)), 2).alias("detected_impact_usd"))

@@ -95,3 +95,38 @@ def cost_by_family(fact_cost: DataFrame, dim_service: DataFrame) -> DataFrame:
     return joined.groupBy("service_family").agg(
         F.count(F.lit(1)).alias("record_count"),
         F.round(F.sum("net_cost_usd"), 2).alias("total_net_cost_usd"))
+
+
+def change_drivers(silver: DataFrame, resources: DataFrame) -> DataFrame:
+    """Why spend changed from one month to the next, per department and service.
+
+    A resource's change is spend that started or stopped with it or, if it ran in both months,
+    the effect of its usage at the old rate and what remains as the effect of the rate.
+    ``resources`` names each resource's department and service.  The first month has no rows.
+    """
+    monthly = silver.groupBy("resource_id", F.trunc("usage_date", "month").alias("month")).agg(
+        F.sum("net_cost_usd").alias("cost"), F.coalesce(F.sum("usage_quantity"), F.lit(0.0)).alias("quantity"))
+    # One row per calendar month.
+    follows = monthly.select("month").distinct().withColumn("next", F.lead("month").over(Window.orderBy("month")))
+    later = follows.where("next is not null").select(F.col("next").alias("month"))
+    nothing = F.lit(None).cast("double")
+    both = monthly.join(later, "month").select(
+        "resource_id", F.col("month").alias("usage_month"), "cost", "quantity",
+        nothing.alias("old_cost"), nothing.alias("old_quantity"),
+    ).unionByName(monthly.join(follows.where("next is not null"), "month").select(
+        "resource_id", F.col("next").alias("usage_month"), nothing.alias("cost"), nothing.alias("quantity"),
+        F.col("cost").alias("old_cost"), F.col("quantity").alias("old_quantity")))
+    pairs = both.groupBy("resource_id", "usage_month").agg(
+        *[F.max(c).alias(c) for c in ("cost", "quantity", "old_cost", "old_quantity")])
+    started, stopped = F.col("old_cost").isNull(), F.col("cost").isNull()
+    volume = F.coalesce(F.try_divide("quantity", "old_quantity") - 1, F.lit(0.0)) * F.col("old_cost")
+    effects = pairs.withColumns({
+        "started_usd": F.when(started, F.col("cost")),
+        "stopped_usd": F.when(stopped, -F.col("old_cost")),
+        "volume_usd": F.when(~started & ~stopped, volume),
+        "rate_usd": F.when(~started & ~stopped, F.col("cost") - F.col("old_cost") - volume),
+    }).join(resources.select("resource_id", "department", "service_id"), "resource_id")
+    sums = {"old_cost": "previous_cost_usd", "started_usd": "started_usd", "stopped_usd": "stopped_usd",
+            "volume_usd": "volume_usd", "rate_usd": "rate_usd", "cost": "cost_usd"}
+    return effects.groupBy("usage_month", "department", "service_id").agg(
+        *[F.round(F.coalesce(F.sum(c), F.lit(0.0)), 2).alias(name) for c, name in sums.items()])

@@ -59,6 +59,11 @@ def resource_cost_anomaly_history(spark: SparkSession, tables_dir: str) -> DataF
     return anomaly.monthly_history(detect_anomalies(spark, tables_dir))
 
 
+def incident_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How soon, and for how many dollars, the detector caught each catalogued incident."""
+    return anomaly.incident_detection(Tables(spark, tables_dir).incidents(), detect_anomalies(spark, tables_dir))
+
+
 def lookup_anomaly(spark: SparkSession, tables_dir: str, anomaly_id: str | None = None) -> DataFrame:
     """One detected anomaly by exact id; without an id, the one with the largest impact."""
     found = detect_anomalies(spark, tables_dir)

@@ -11,6 +11,7 @@ KEYED = {
     "resource_stats": ["resource_id"],
     "recommendations": ["affected_resource"],
     "recommendation_rollup": ["optimization_category"],
+    "incident_detection": ["incident_id"],
     "green_flag": ["usage_date", "resource_id"],
 }
 
