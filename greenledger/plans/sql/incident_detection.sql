@@ -5,4 +5,4 @@ SELECT i.incident_id, i.resource_id, i.anomaly_type, i.start_date, count(a.usage
 FROM (SELECT * REPLACE (CAST(start_date AS DATE) AS start_date) FROM incidents) i
 LEFT JOIN anomalies a ON a.resource_id = i.resource_id AND a.usage_date >= i.start_date
                      AND a.usage_date < i.start_date + CAST(i.duration_days AS INTEGER)
-GROUP BY ALL
+GROUP BY i.incident_id, i.resource_id, i.anomaly_type, i.start_date
