@@ -5,6 +5,10 @@ occurred before.  One sketch value keeps the two labelled shingles with the smal
 hashes, in text order, so two texts agree on it when they share shingles in the same
 order.  Documents that agree on a pair of values (a band) become candidates, and an
 alignment of their shingles inside a diagonal band confirms them.
+
+Each band's documents are first compared with one of them, its leader, which joins most near
+duplicates at little cost.  Documents of a band that are still apart are then compared with
+each other, so no two that share a band stay unchecked.
 """
 
 from __future__ import annotations
@@ -22,7 +26,9 @@ from greenledger.session import ensure_checkpoint_dir
 
 SHINGLE, SIMILARITY = 5, 0.8
 BANDS, VALUES_PER_BAND = 16, 2
+MEMBERS_PER_BLOCK = 128
 _BLOCK = 1 << 18  # ranks held at once
+_COLUMNS = 1 << 15  # shingles compared at once
 _SEEDS = mix(np.arange(1, BANDS * VALUES_PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -101,9 +107,8 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _candidates(texts: DataFrame) -> DataFrame:
     """Pairs (a < b) of text ids that share a band: every member with its band's leaders.
 
-    Leading one large group with one text would miss pairs of members, and all pairs would be
-    too many, so each band orders ids in its own way and every member also meets the leader of
-    the smaller group that agrees on the next band.
+    Each band orders ids in its own way and every member also meets the leader of the smaller
+    group that agrees on the next band, so that few members are left for ``_links_between``.
     """
     bands = texts.select("id", "sketch", F.posexplode("sketch").alias("band", "value")).select(
         "id", "band", "value", F.xxhash64("value", F.get("sketch", (F.col("band") + 1) % BANDS)).alias("finer"))
@@ -116,6 +121,66 @@ def _candidates(texts: DataFrame) -> DataFrame:
             .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
 
 
+def _shared_shingles(marks: list[np.ndarray]) -> np.ndarray:
+    """How many labelled shingles each two texts have in common, in whatever order."""
+    owner = np.repeat(np.arange(len(marks)), [len(m) for m in marks])
+    _, column, holders = np.unique(np.concatenate(marks), return_inverse=True, return_counts=True)
+    common = holders[column] > 1
+    owner, column = owner[common], np.unique(column[common], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.diag([float(len(m)) for m in marks])
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        low, high = np.searchsorted(column, [start, start + _COLUMNS])
+        held = np.zeros((len(marks), int(column[high - 1]) + 1 - start), np.float32)
+        held[owner[low:high], column[low:high] - start] = 1
+        shared += held @ held.T
+    return shared
+
+
+def _link_members(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links (a < b) between the groups of texts that share a band, from all pairs still apart.
+
+    An alignment cannot match more shingles than two texts have in common, so only pairs with
+    enough of them are aligned, the likeliest first: what these join needs no further look.
+    """
+    rows = rows.drop_duplicates(["root", "text"])
+    shingles = [shingle_hashes(word_hashes(t), SHINGLE) for t in rows["text"]]
+    group, sizes = rows["root"].to_numpy().copy(), np.array([len(s) for s in shingles])
+    shared, total = _shared_shingles([_labelled(s) for s in shingles]), sizes[:, None] + sizes
+    share = shared / np.maximum(total - shared, 1)
+    left, right = np.nonzero(np.triu((share >= SIMILARITY) & (group[:, None] != group), 1))
+    links = []
+    for k in np.argsort(-share[left, right], kind="stable"):
+        a, b = sorted((group[left[k]], group[right[k]]))
+        if a != b and aligned_share(shingles[left[k]], shingles[right[k]]) > 0:
+            links.append((a, b))
+            group[group == b] = a
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _links_between(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a < b) between groups, from members of a band that are in different ones.
+
+    ``texts`` has id, root and sketch.  A band's members are dealt into blocks, and every two
+    blocks meet in one task, so a large band spreads.  Bands with the same members count once.
+    """
+    members = texts.select("id", "root", F.posexplode("sketch").alias("band", "value"))
+    apart = (members.groupBy("band", "value")
+             .agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"),
+                  F.bit_xor(F.xxhash64("id")).alias("s1"), F.bit_xor(F.xxhash64(F.lit(7), "id")).alias("s2"))
+             .where("n > 2 and low < high").dropDuplicates(["n", "s1", "s2"])
+             .select("band", "value", F.ceil(F.col("n") / MEMBERS_PER_BLOCK).cast("int").alias("blocks")))
+    block = F.pmod(F.xxhash64("band", "id"), F.col("blocks")).cast("int")
+    dealt = (members.join(apart, ["band", "value"]).withColumn("block", block)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("id", "root", "band", "value", F.least("block", "other").alias("first"),
+                     F.greatest("block", "other").alias("second")))
+    return (dealt.join(docs.select(F.col("doc_id").alias("id"), "text").where("text is not null"), "id")
+            .groupBy("band", "value", "first", "second").applyInPandas(
+        lambda rows: _link_members(rows[["root", "text"]]), "a long, b long").distinct())
+
+
 def _components(links: DataFrame) -> DataFrame:
     """Smallest id reachable from each linked id: (id, root)."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
@@ -157,9 +222,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min(F.when(F.col("doc_id") == F.col("a"), F.col("text"))).alias("left_text"),
         F.min(F.when(F.col("doc_id") == F.col("b"), F.col("text"))).alias("right_text")))
     links = sides.mapInPandas(_verify, "a long, b long").checkpoint()
-    roots = _components(links)
-    grouped = (texts.join(roots, "id", "left")
-               .select("k1", "k2", "copies", F.coalesce("root", "id").alias("group_id")).checkpoint())
+    led = (texts.join(_components(links), "id", "left")
+           .withColumn("root", F.coalesce("root", "id")).checkpoint())
+    joined = _components(_links_between(led, docs)).select(F.col("id").alias("root"), F.col("root").alias("lower"))
+    grouped = (led.join(joined, "root", "left")
+               .select("k1", "k2", "copies", F.coalesce("lower", "root").alias("group_id")).checkpoint())
     sizes = grouped.groupBy("group_id").agg(F.sum("copies").alias("group_size"))
     grouped = grouped.join(sizes, "group_id")
     return (sketched.join(grouped, ["k1", "k2"], "left")

@@ -59,3 +59,14 @@ def test_odd_rows(odd_docs):
     assert kept.columns == odd_docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4, 6, 7]
     assert near_dedup.near_duplicates(odd_docs.limit(0)).count() == 0
+
+
+def test_variants_of_one_text_are_one_group(spark):
+    chance, base = random.Random(3), [f"w{i}" for i in range(204)]
+    texts = [" ".join(base)]
+    for k in range(1000):
+        changed = chance.sample(range(4, 200, 5), 3)
+        texts.append(" ".join(f"v{k}_{i}" if i in changed else w for i, w in enumerate(base)))
+    assert near_dedup.aligned_share(shingles(texts[0]), shingles(texts[1])) == pytest.approx(185 / 215)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.group_id, r.group_size) for r in near_dedup.near_duplicates(docs).collect()} == {(0, 1001)}
