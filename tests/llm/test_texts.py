@@ -79,6 +79,18 @@ def test_article_without_page_furniture():
     assert main_text.main_text(cut) == "Heading & more\nFirst paragraph goes on.\nShort.\nLast"
 
 
+def test_interrupted_article_is_whole():
+    links = "".join(f'<li><a href="/{i}">Link number {i}</a></li>' for i in range(3))
+    ads = '<div class="ad">Buy now</div>' * 3
+    parts = ["First part of the text.", "<a href='/x'>Mostly a link</a> here", "Second part of it.", "Third part, the last."]
+    body = f"<p>{parts[0]}</p><p>{parts[1]}</p><ul>{links}</ul><p>{parts[2]}</p>{ads}<p>{parts[3]}</p>"
+    whole = "\n".join([parts[0], "Mostly a link here", *(f"Link number {i}" for i in range(3)), *parts[2:]])
+    menu = '<ul><li><a href="/">Home</a></li></ul>'
+    assert main_text.main_text(f"{menu}<article>{body}</article>{menu}<p>Imprint</p>") == whole
+    assert main_text.main_text(f"{menu}<div>{body}</div>{menu}") == whole
+    assert main_text.main_text(f"<p>{'Long text. ' * 20}</p>{ads}<p>Imprint</p>") == ("Long text. " * 20).strip()
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "plain < text"), (4, "u", "<div"), (5, "u", PAGE)],
                                   "page_id long, url string, html string")
