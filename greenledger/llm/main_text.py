@@ -12,6 +12,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,11 +27,14 @@ _BLOCKS = frozenset("address article aside blockquote body center dd details div
                     "form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td "
                     "tfoot th thead tr ul".split())
 _FURNITURE = frozenset("aside button dialog footer form head iframe menu nav object select".split())
+_NEVER_TEXT = frozenset("button footer head iframe menu nav select".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ROLES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|menu|"
                     r"modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|repl(?:y|ies)|search|share|sharing|"
                     r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 _REPLIES = re.compile(r"comment|reply", re.I)
+# Names that tell what a page has or allows, not what an element is: has-sidebar, comments-open.
+_STATES = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[-_]\S*|\S*[-_](?:open|closed|enabled|disabled))(?!\S)", re.I)
 # Start tags that end an open element whose end tag was left out: what they end, and where the search stops.
 _ITEMS, _LISTS = frozenset(["dd", "dt"]), _BLOCKS - {"address", "div", "p"}
 _CELLS, _ROWS = frozenset(["td", "th"]), frozenset(["table", "tbody", "tfoot", "thead"])
@@ -40,8 +44,8 @@ _PARAGRAPH, _LIST_ENDS = frozenset(["p"]), frozenset(["menu", "ol", "ul"])
 
 
 def _names(attributes: str) -> str:
-    """Class, id and role of an element."""
-    return " ".join(a or b or c for a, b, c in _NAMED.findall(attributes))
+    """Class, id and role of an element, without mere states."""
+    return _STATES.sub(" ", " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)))
 
 
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
@@ -101,7 +105,9 @@ def page_lines(page: str) -> tuple[list[tuple[str, str]], bool]:
     ends = _element_ends(tags)
     starts = [i for i, tag in enumerate(tags) if tag == ("article", False)]
     article = starts[0] if len(starts) == 1 and not _REPLIES.search(_names(found[starts[0]][3])) else None
+    titles = [i for i, tag in enumerate(tags) if tag == ("h1", False)]
     texts = [page[a:b] for a, b in zip([0, *(t.end() for t in found)], [*(t.start() for t in found), len(page)], strict=True)]
+    before = list(accumulate(len(text.strip()) for text in texts))  # up to and with the text before each tag
     lines, words, linked, total, links, skipped_to = [], [], 0, 0, 0, -1
 
     def close(kind: str) -> None:
@@ -112,6 +118,16 @@ def page_lines(page: str) -> tuple[list[tuple[str, str]], bool]:
         words.clear()
         linked = total = 0
 
+    def holds_article(i: int) -> bool:
+        """Whether the element holds the article element or, without one, most of the page's text."""
+        if article is not None:
+            return i <= article < ends[i]
+        if tags[i][0] in _NEVER_TEXT:
+            return False
+        if _REPLIES.search(_names(found[i][3])):  # long discussions outweigh the text they are about
+            return any(i < title < ends[i] for title in titles)
+        return (before[min(ends[i], len(before) - 1)] - before[i]) * 2 > before[-1]
+
     for i, (name, closes) in enumerate(tags):
         inside = article is None or article < i <= ends[article]
         words.append(texts[i])
@@ -128,7 +144,8 @@ def page_lines(page: str) -> tuple[list[tuple[str, str]], bool]:
         if name in _BLOCKS or name in _FURNITURE:
             close("text" if inside else "")
             links = 0
-        if (name and not closes and name not in _VOID and _is_furniture(name, found[i][3], article is not None and inside)):
+        if (name and not closes and name not in _VOID and _is_furniture(name, found[i][3], article is not None and inside)
+                and not holds_article(i)):
             close("text" if inside else "")
             skipped_to = ends[i]
     words.append(texts[-1])

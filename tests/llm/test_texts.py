@@ -91,6 +91,17 @@ def test_interrupted_article_is_whole():
     assert main_text.main_text(f"<p>{'Long text. ' * 20}</p>{ads}<p>Imprint</p>") == ("Long text. " * 20).strip()
 
 
+def test_wrappers_and_omitted_end_tags_keep_the_article():
+    text = "<p>The text of the article.</p><p>It goes on.</p>"
+    plain = "The text of the article.\nIt goes on."
+    for page in (f'<div class="content has-sidebar">{text}</div>', f'<article class="post comments-open">{text}</article>',
+                 f'<div class="sidebar layout"><article>{text}</article></div>', f'<form id="search-page">{text}</form>',
+                 f'<p class="notice">We moved.{text}', f'<ul><li class="ad">Buy<li>{text}</ul>',
+                 f'<article><p class="notice">We moved.{text}</article>',
+                 f'{text}<div class="comments"><p>{"So true! " * 30}</p></div>'):
+        assert main_text.main_text(page) == plain, page
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "plain < text"), (4, "u", "<div"), (5, "u", PAGE)],
                                   "page_id long, url string, html string")
