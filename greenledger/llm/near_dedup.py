@@ -13,7 +13,9 @@ each other, so no two that share a band stay unchecked.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from pyspark.sql import types as T
 from greenledger.llm.words import mix, shingle_hashes, text_key, word_hashes
 from greenledger.session import ensure_checkpoint_dir
 
-SHINGLE, SIMILARITY = 5, 0.8
+SHINGLE, SIMILARITY = 5, Fraction(4, 5)
 BANDS, VALUES_PER_BAND = 16, 2
 MEMBERS_PER_BLOCK = 128
 _BLOCK = 1 << 18  # ranks held at once
@@ -64,7 +66,7 @@ def _sketches(texts: pd.Series) -> pd.Series:
     return texts.map(order_sketch)
 
 
-def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
+def aligned_share(a: np.ndarray, b: np.ndarray, least: Fraction = SIMILARITY) -> float:
     """Share of shingles that an order-keeping alignment of two texts matches, 0 if under ``least``.
 
     Matched shingles count once in the union.  Only matches near the diagonal can belong to an
@@ -75,10 +77,11 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> fl
     head = int(np.argmin(np.r_[a[:same] == b[:same], False]))
     tail = int(np.argmin(np.r_[a[head:][::-1][:same - head] == b[head:][::-1][:same - head], False]))
     total, a, b = len(a) + len(b), a[head:len(a) - tail], b[head:len(b) - tail]
-    needed = least * total / (1 + least) - head - tail
+    enough = math.ceil(least * total / (1 + least))
+    needed = enough - head - tail
     if needed > min(len(a), len(b)):
         return 0.0
-    reach = int(max(len(a), len(b)) - needed) + 1
+    reach = max(len(a), len(b)) - needed + 1
     places: dict[int, int] = {}
     for j, shingle in enumerate(b.tolist()):
         places[shingle] = places.get(shingle, 0) | 1 << j
@@ -91,8 +94,7 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> fl
             hit = open_steps & at
             open_steps = ((open_steps + hit) | (open_steps - hit)) & everything
     matched = head + tail + len(b) - open_steps.bit_count()
-    share = matched / (total - matched)
-    return share if share >= least else 0.0
+    return matched / (total - matched) if matched >= enough else 0.0
 
 
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,7 +151,7 @@ def _link_members(rows: pd.DataFrame) -> pd.DataFrame:
     group, sizes = rows["root"].to_numpy().copy(), np.array([len(s) for s in shingles])
     shared, total = _shared_shingles([_labelled(s) for s in shingles]), sizes[:, None] + sizes
     share = shared / np.maximum(total - shared, 1)
-    left, right = np.nonzero(np.triu((share >= SIMILARITY) & (group[:, None] != group), 1))
+    left, right = np.nonzero(np.triu((share >= float(SIMILARITY)) & (group[:, None] != group), 1))
     links = []
     for k in np.argsort(-share[left, right], kind="stable"):
         a, b = sorted((group[left[k]], group[right[k]]))

@@ -31,6 +31,13 @@ def test_alignment_equals_full_table():
         assert near_dedup.aligned_share(a, b) == (pytest.approx(share) if share >= 0.8 else 0)
 
 
+def test_exactly_enough_shingles_are_near():
+    for size in range(5, 3000, 5):
+        long = shingle_hashes(word_hashes(" ".join(f"w{i}" for i in range(size))), 1)
+        assert near_dedup.aligned_share(long[size // 10:][:size * 4 // 5], long) == 0.8
+        assert near_dedup.aligned_share(long[size // 10:][:size * 4 // 5 - 1], long) == 0
+
+
 def test_groups_match_brute_force(spark):
     chance = random.Random(2)
     texts = []
