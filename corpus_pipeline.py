@@ -17,8 +17,14 @@ from greenledger.session import build_session, new_run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text has no identifiable language."""
-    found = language.identify_languages(docs, language.fit_language_model(docs))
+    """Drop documents whose text has no identifiable language.
+
+    Where no document names its language there is none to learn, and every text with letters stays.
+    """
+    model = language.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(language.has_letters("text"))
+    found = language.identify_languages(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 

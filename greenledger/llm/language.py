@@ -16,12 +16,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from greenledger.llm.learning import fit_temperature, follow_the_leader, softmax
 
 BUCKETS = 1 << 15
 UNKNOWN = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
+_LETTER = re.compile(r"[^\W\d_]")
 
 
 def letter_runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -38,6 +40,12 @@ def letter_runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return found, counts[found].astype(float)
 
 
+@F.pandas_udf(T.BooleanType())
+def has_letters(texts: pd.Series) -> pd.Series:
+    """Whether a text has anything to tell its language by; false for null."""
+    return texts.map(lambda text: bool(_LETTER.search(text or ""))).astype(bool)
+
+
 @dataclass
 class LanguageModel:
     """Learned languages, their weights per n-gram bucket, bucket rarity and the temperature."""

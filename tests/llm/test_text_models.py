@@ -1,5 +1,6 @@
 import random
 
+import corpus_pipeline
 from greenledger.llm import language, licenses, quality
 
 ENGLISH = "the house stands near water and people with dogs walk there each morning while birds sing".split()
@@ -32,6 +33,13 @@ def test_language_of_odd_rows(odd_docs):
     assert language.identify_languages(odd_docs.limit(0), nothing).count() == 0
 
 
+def test_unlabelled_corpus_keeps_texts_with_letters(spark):
+    texts = ["the house stands", None, "", "12 + 30 = 42_", "漢字", "é"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 4, 5]
+
+
 def plain_counts(text):
     words = "".join(" " if c in "\t\n\x0b\x0c\r" else c for c in text or "").split(" ")
     words = [w for w in words if w]
