@@ -1,9 +1,10 @@
-"""Find licence notices in documents, paragraph by paragraph, and name their families.
+"""Find licence notices in documents, on one line or wrapped over several, and name their families.
 
 A sparse logistic regression over hashed words and word pairs tells licence families and
 ordinary text apart.  It learns from the notices below, in varied wording, and from ordinary
-paragraphs of the corpus.  A paragraph is reported when a family is likelier than not and one
-of that family's notices is largely contained in it.  Scanning runs as SQL expressions.
+paragraphs of the corpus.  Lines, and runs of lines without a blank one, are reported when a
+family is likelier than not and one of that family's notices is largely contained in them.
+Scanning runs as SQL expressions.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.llm.learning import fit_temperature, follow_the_leader
-from greenledger.llm.words import constant_array, gram_buckets
+from greenledger.llm.words import constant_array, gram_buckets, let
 
 BUCKETS = 1 << 13
 UNKNOWN = "unknown"
@@ -129,18 +130,63 @@ def fit_license_model(spark: SparkSession, docs: DataFrame) -> LicenseModel:
     return LicenseModel(classes, weights, fit_temperature(examples[::5], weights))
 
 
+def _holds_notice(words: Column) -> Column:
+    """Whether enough of the words of some notice, of any family, are among ``words``."""
+    notices = [_distinct_words(n) for family in NOTICES.values() for n in family]
+    known = F.from_json(F.lit(json.dumps(notices)), F.lit("array<array<string>>"))
+    every = F.split(F.lit(" ".join(sorted({w for notice in notices for w in notice}))), " ")
+    return let(F.array_intersect(every, words), lambda held: F.exists(
+        known, lambda notice: F.size(F.array_intersect(notice, held)) / F.size(notice) >= CONTAINED))
+
+
+def _windows(lines: Column) -> Column:
+    """Runs of wrapped lines that may hold a notice: an array of (line, n_lines, words).
+
+    ``lines`` has the words of every line.  A run has no blank line, and between its first and its
+    last line no more words than the longest notice, as these would all belong to the notice.
+    """
+    longest = max(len(_NOTICE_WORD.findall(n)) for family in NOTICES.values() for n in family)
+
+    def reach(held: Column, i: Column) -> Column:
+        """Most lines that a run from line ``i`` can have."""
+        start = F.struct(F.lit(1).alias("n"), F.lit(0).alias("inner"), (F.size(F.get(held, i)) > 0).alias("open"))
+        return F.aggregate(F.slice(held, i + 2, longest + 1), start, lambda run, line: F.struct(
+            (run["n"] + (run["open"] & (F.size(line) > 0)).cast("int")).alias("n"),
+            (run["inner"] + F.size(line)).alias("inner"),
+            (run["open"] & (F.size(line) > 0) & (run["inner"] + F.size(line) <= longest)).alias("open")),
+            lambda run: run["n"])
+
+    def runs(held: Column, i: Column) -> Column:
+        return F.filter(F.transform(F.sequence(F.lit(1), reach(held, i)), lambda n: F.struct(
+            i.alias("line"), n.alias("n_lines"), F.flatten(F.slice(held, i + 1, n)).alias("words"))),
+            lambda run: _holds_notice(run["words"]))
+
+    return let(lines, lambda held: F.flatten(F.transform(held, lambda _, i: runs(held, i))))
+
+
+def _apart(found: Column) -> Column:
+    """The best of overlapping runs: single lines first, then those that hold most of a notice."""
+    ranked = F.array_sort(F.transform(found, lambda x: F.struct(
+        (x["n_lines"] > 1).alias("wrapped"), (-x["contained"]).alias("lacking"), x["n_lines"].alias("n_lines"),
+        x["line"].alias("line"), x.alias("found"))))
+    taken = F.aggregate(ranked, F.slice(found, 1, 0), lambda done, x: F.when(
+        F.exists(done, lambda y: (y["line"] < x["line"] + x["n_lines"]) & (x["line"] < y["line"] + y["n_lines"])),
+        done).otherwise(F.concat(done, F.array(x["found"]))))
+    return F.array_sort(F.transform(taken, lambda x: F.struct(
+        *[x[name].alias(name) for name in ("line", "family", "chance", "contained")])))
+
+
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """Licence notices of every document.
 
     Needs ``doc_id`` and ``text``; other columns are ignored.  Returns doc_id, families (sorted,
     without repeats), n_notices (long) and notices: an array of (line, family, chance, contained)
-    in text order.  A paragraph is a line.  A null or empty text, or one without notices, has empty
+    in text order; ``line`` is the one a notice starts on, from 0.  A null or empty text, or one without notices, has empty
     arrays and 0.
     """
-    lines = (docs.where(F.lower("text").rlike(_needed_words()))
-             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
-             .where(F.lower("paragraph").rlike(_needed_words())))
-    likely = (lines.select("doc_id", "line", notice_words(F.col("paragraph")).alias("words"))
+    lines = F.transform(F.split("text", "\n"), notice_words)
+    likely = (docs.where(F.lower("text").rlike(_needed_words())).where(_holds_notice(notice_words(F.col("text"))))
+              .select("doc_id", F.inline(_windows(lines)))
               .withColumn("grams", F.array_distinct(gram_buckets(F.col("words"), BUCKETS - 1))))
 
     def score(weights: np.ndarray) -> Column:
@@ -150,17 +196,17 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
     scores = F.array(*[F.struct(score(w).alias("score"), F.lit(c).alias("family"))
                        for c, w in zip(model.classes, model.weights.T, strict=True)])
-    best = likely.select("doc_id", "line", "words", scores.alias("scores")).withColumn("best", F.array_max("scores"))
+    best = likely.select("doc_id", "line", "n_lines", "words", scores.alias("scores")).withColumn("best", F.array_max("scores"))
     chance = F.exp("best.score") / F.aggregate("scores", F.lit(0.0), lambda sum_, x: sum_ + F.exp(x["score"]))
     known = F.from_json(F.lit(json.dumps({f: [_distinct_words(n) for n in notices] for f, notices in NOTICES.items()})),
                         F.lit("map<string,array<array<string>>>"))
     shared = F.transform(F.element_at(known, F.col("best.family")),
                          lambda notice: F.size(F.array_intersect(notice, F.col("words"))) / F.size(notice))
     found = (best.where(F.col("best.family") != UNKNOWN)
-             .select("doc_id", "line", "best.family", chance.alias("chance"), F.array_max(shared).alias("contained"))
+             .select("doc_id", "line", "n_lines", "best.family", chance.alias("chance"), F.array_max(shared).alias("contained"))
              .where((F.col("chance") > 0.5) & (F.col("contained") >= CONTAINED)))
     notices = found.groupBy(F.col("doc_id").alias("_id")).agg(
-        F.array_sort(F.collect_set(F.struct("line", "family", "chance", "contained"))).alias("notices"))
+        _apart(F.collect_set(F.struct("line", "n_lines", "family", "chance", "contained"))).alias("notices"))
     nothing = F.array().cast("array<struct<line:int,family:string,chance:double,contained:double>>")
     return (docs.select("doc_id").join(notices, F.col("doc_id") == F.col("_id"), "left")
             .withColumn("notices", F.coalesce("notices", nothing))

@@ -100,6 +100,30 @@ def test_license_families(spark):
     assert not any(found[i].n_notices for i in range(200))
 
 
+def test_wrapped_license_headers(spark):
+    ordinary = sentences(ENGLISH, 200, 7)
+    headers = {
+        "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell""",
+        "bsd": """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:""",
+        "gpl": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""",
+    }
+    rows = list(enumerate(ordinary)) + [(1000 + i, f"{ordinary[i]}\n\n{t}\n\nend") for i, t in enumerate(headers.values())]
+    rows += [(2000, "\n\n".join(headers.values())), (2001, headers["bsd"].replace("\n", "\n\n"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in licenses.scan_licenses(docs, licenses.fit_license_model(spark, docs)).collect()}
+    for i, family in enumerate(headers):
+        assert [(n.line, n.family) for n in found[1000 + i].notices] == [(2, family)]
+    assert found[2000].families == sorted(headers) and found[2000].n_notices == 3
+    assert found[2001].n_notices == 0
+
+
 def test_licenses_of_odd_rows(odd_docs, spark):
     model = licenses.fit_license_model(spark, odd_docs)
     assert [r.n_notices for r in licenses.scan_licenses(odd_docs, model).collect()] == [0] * 9
