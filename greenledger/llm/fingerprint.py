@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from greenledger.functions.lookup import small_side
 from greenledger.functions.numbering import with_row_number
@@ -23,6 +24,7 @@ from greenledger.session import ensure_checkpoint_dir
 
 SHINGLE_BYTES, FRACTION = 16, 8
 DOCS_PER_RANGE = 1000
+UNNAMED = -1  # range of the rows without an id
 _BLOCK = 1 << 20
 
 
@@ -77,11 +79,11 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 _, known, old, mark = before
                 new = edited(old, text)
                 changed = sketch(new)
-                out.append((known, len(old), hashlib.sha256(new.encode("utf-8", "replace")).hexdigest(), to_text(mark),
+                out.append((reach, known, len(old), hashlib.sha256(new.encode("utf-8", "replace")).hexdigest(), to_text(mark),
                             to_text(changed), likeness(mark, changed), likeness(mark, now[3])))
             before = None if serves else now
-        yield pd.DataFrame(out, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                                         "near_edited", "near_next"])
+        yield pd.DataFrame(out, columns=["_range", "doc_id", "n_chars", "edited_sha256", "fingerprint",
+                                         "edited_fingerprint", "near_edited", "near_next"])
 
 
 def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
@@ -90,24 +92,34 @@ def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
     Needs ``doc_id`` (long) and ``text`` (null: empty); other columns are ignored.  The next
     document is the one with the next smaller doc_id; after the smallest comes the largest.
     Rows with equal ids follow each other in text order, and a single document follows itself.
+    Rows without an id come after the smallest one.
 
-    Ids are cut into ranges of about 1,000 documents.  Each range also gets the first document
-    of the range after it, so texts are shuffled once and no task sees more than its ranges.
+    Ids are cut into ranges of about 1,000 documents, however they are spread; rows with equal ids
+    share one.  Each range also gets the first document of the range after it, so texts are
+    shuffled once and no task sees more than its ranges.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    body = docs.select("doc_id", "text")
-    span = body.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("doc_id").alias("n")).first()
-    width = max(1, ((span["high"] or 0) - (span["low"] or 0) + 1) * DOCS_PER_RANGE // max(span["n"], 1))
-    ranged = body.withColumn("_range", F.floor((F.col("doc_id") - F.lit(span["low"] or 0)) / width))
+    placed = with_row_number(docs.select("doc_id").where("doc_id is not null"), ["doc_id"], "_place")
+    ends = [r["doc_id"] for r in placed.where(F.col("_place") % DOCS_PER_RANGE == 0).select("doc_id").collect()]
+    shared = docs.sparkSession.sparkContext.broadcast(np.unique(np.array(ends, np.int64)))
+
+    @F.pandas_udf(T.LongType())
+    def range_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(shared.value, ids.to_numpy()))
+
+    known = F.coalesce("doc_id", F.lit(0))  # keeps ids whole numbers in pandas
+    ranged = docs.select(known.alias("doc_id"), "text", F.when(F.col("doc_id").isNull(), F.lit(UNNAMED)).otherwise(
+        range_of(known)).alias("_range"))
     # The largest id of each range follows the range above it; that of the last range, the first.
     tops = with_row_number(ranged.groupBy("_range").agg(F.max("doc_id").alias("doc_id")), ["_range"], "_place")
     above = F.col("_place") % F.lit(max(tops.count(), 1)) + 1
-    serving = (tops.select("doc_id", above.alias("_place"))
-               .join(tops.select("_place", "_range"), "_place").select("doc_id", "_range"))
-    extra = (body.join(small_side(serving), "doc_id")
+    serving = (tops.select("doc_id", F.col("_range").alias("_own"), above.alias("_place"))
+               .join(tops.select("_place", "_range"), "_place").select("doc_id", "_own", "_range"))
+    extra = (ranged.withColumnRenamed("_range", "_own").join(small_side(serving), ["doc_id", "_own"])
              .groupBy("_range", "doc_id").agg(F.min(F.coalesce("text", F.lit(""))).alias("text"))
              .select("doc_id", "text", "_range", F.lit(True).alias("_serves")))
     placed = ranged.withColumn("_serves", F.lit(False)).unionByName(extra)
     ordered = placed.repartition("_range").sortWithinPartitions("_range", "_serves", F.desc("doc_id"), "text")
-    return ordered.mapInPandas(_compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-                                         "edited_fingerprint string, near_edited double, near_next double")
+    found = ordered.mapInPandas(_compare, "_range long, doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
+                                          "edited_fingerprint string, near_edited double, near_next double")
+    return found.withColumn("doc_id", F.when(F.col("_range") != UNNAMED, F.col("doc_id"))).drop("_range")

@@ -12,10 +12,11 @@ def test_next_document_and_edits(spark, monkeypatch):
     chance = random.Random(8)
     texts = {i * 3: "".join(chance.choice("abcdé 漢") for _ in range(chance.randint(0, 400))) for i in range(60)}
     texts[9] = None
+    texts |= {10 ** 18 + 1: "far from the others", None: "without an id"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r.doc_id: r for r in fingerprint.fingerprint_with_edits(docs).collect()}
-    ids = sorted(texts, reverse=True)
-    assert sorted(found, reverse=True) == ids
+    ids = [*sorted(texts.keys() - {None}, reverse=True), None]
+    assert found.keys() == texts.keys()
     for here, after in zip(ids, ids[1:] + ids[:1], strict=True):
         text, following = texts[here] or "", texts[after] or ""
         new = text[:len(text) - len(text) // 2] + following[:len(text) // 2]
