@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenledger.llm.words import SPACES, constant_array, gram_buckets, let, words_of
@@ -45,18 +45,25 @@ def wording_score(buckets: Column, ratios: np.ndarray) -> Column:
         held, F.lit(0.0), lambda sum_, b: sum_ + F.get(table, b)) / F.size(held)))
 
 
+def _labelled_sample(labels: DataFrame) -> DataFrame:
+    """About ``LABELLED_SAMPLE`` labelled documents of either kind, or all if there are fewer."""
+    kinds = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    place = F.pmod(F.xxhash64(F.lit("quality"), "doc_id"), F.lit(1 << 40)) / (1 << 40)
+    chance = F.lit(0.0)
+    for row in kinds.groupBy("quality").count().collect():
+        chance = F.when(F.col("quality") == row["quality"], LABELLED_SAMPLE / row["count"]).otherwise(chance)
+    return kinds.where(place < chance)
+
+
 def fit_wording(docs: DataFrame, labels: DataFrame) -> WordingModel:
     """Learn both models: raw counts from all of ``docs``, trusted ones from documents labelled good.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1: trusted, 0: poor).  At most ``LABELLED_SAMPLE``
+    ``labels`` has ``doc_id`` and ``quality`` (1: trusted, 0: poor).  About ``LABELLED_SAMPLE``
     documents of either kind are used, chosen by a hash of their id.  The threshold is the score
     that best parts the two kinds, in doubt the lower one.  Without trusted documents every text
     passes.
     """
-    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= LABELLED_SAMPLE))
-    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    known = docs.select("doc_id", "text").join(F.broadcast(_labelled_sample(labels)), "doc_id")
     good, raw = _bucket_counts(known.where("quality = 1")), _bucket_counts(docs)
     ratios = np.log((good + 1) / (good.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
     rows = known.select("quality", wording_score(gram_buckets(words_of(F.col("text")), BUCKETS), ratios).alias("score"))

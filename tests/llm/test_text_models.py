@@ -73,6 +73,16 @@ def test_quality_parts_good_from_poor(spark):
     assert sum(r.kept == (r.doc_id < 80) for r in found) >= 48
 
 
+def test_labelled_sample_without_sorting_all_labels(spark, monkeypatch):
+    labels = spark.range(6000).selectExpr("id AS doc_id", "int(id % 6 = 0) AS quality")
+    assert quality._labelled_sample(labels).count() == 6000
+    monkeypatch.setattr(quality, "LABELLED_SAMPLE", 500)
+    chosen = quality._labelled_sample(labels)
+    sizes = {r["quality"]: r["count"] for r in chosen.groupBy("quality").count().collect()}
+    assert all(400 < sizes[kind] < 600 for kind in (0, 1))
+    assert "Window" not in chosen._jdf.queryExecution().toString()
+
+
 def test_quality_of_odd_rows(odd_docs, spark):
     labels = spark.createDataFrame([(None, 1), (6, 1), (6, None), (4, 0)], "doc_id long, quality int")
     found = quality.judge_quality(odd_docs, quality.fit_wording(odd_docs, labels))
