@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenledger.llm import (fingerprint, language, licenses, line_dedup, main_text, mixing, near_dedup, packing,
-                             quality, token_count)
+from greenledger.llm import (benchmark_overlap, fingerprint, language, licenses, line_dedup, main_text, mixing,
+                             near_dedup, packing, quality, token_count)
 from greenledger.sources.tables import table_path
 
 
@@ -83,3 +83,12 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens packed into sequences of 2,048."""
     return packing.pack_documents(read_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in ten or more consecutive words of a benchmark text."""
+    found = benchmark_overlap.mark_benchmark_words(
+        read_documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
