@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.llm import (benchmark_overlap, fingerprint, language, licenses, line_dedup, main_text, mixing,
-                             near_dedup, packing, quality, token_count)
+                             near_dedup, packing, quality, source_divergence, token_count)
 from greenledger.sources.tables import table_path
 
 
@@ -92,3 +92,8 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the vocabulary of each source is from that of the others in its language."""
+    return source_divergence.audit_sources(read_documents(spark, tables_dir))
