@@ -185,7 +185,7 @@ def mine_hard_negatives(vectors: DataFrame, anchor: Column, positives: int = 5,
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), "vec_id"))
         return found.withColumn("rank", place).where(F.col("rank") <= k)
 
-    near = first(_scored(_paired(_in_blocks(anchors, ANCHOR_ROWS), blocks), closest), ["anchor_id"], positives)
+    near = first(_scored(_paired(_in_blocks(anchors, ANCHOR_ROWS), blocks), closest), ["anchor_id"], positives).checkpoint()
     # Each anchor again, with the whole-numbered band of scores that each of its positives allows.
     reach = F.col("positive_score")
     band = F.array("positive_id", reach, F.ceil(reach * low / F.lit(100).cast("decimal(3)")).cast("long"),
