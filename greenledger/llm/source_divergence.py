@@ -59,14 +59,18 @@ def _frequent_terms(docs: DataFrame, langs: dict[str, int], min_docs: int) -> Da
             .groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).drop("docs"))
 
 
-def _in_shards(terms: DataFrame) -> tuple[DataFrame, int]:
-    """Terms with their slot (shard, slot), and for each shard a row with its perfect hash (table)."""
+def _in_shards(terms: DataFrame, langs: int) -> tuple[DataFrame, np.ndarray]:
+    """Terms with their slot (shard, slot), and for each shard a row with its perfect hash (table).
+
+    A shard has terms of one language; those of language k are numbered from the k-th of the returned bounds on.
+    """
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = _term_keys(words_of_texts(batch["term"], _BYTES).hashes, batch["lang"].to_numpy())
-            yield batch.append_column("key", pa.array(keys.view(np.int64))).append_column(
-                "shard", pa.array((keys % np.uint64(shards)).astype(np.int64)))
+            lang = batch["lang"].to_numpy()
+            keys = _term_keys(words_of_texts(batch["term"], _BYTES).hashes, lang)
+            shard = bounds[lang] + (keys % np.diff(bounds)[lang].astype(np.uint64)).astype(np.int64)
+            yield batch.append_column("key", pa.array(keys.view(np.int64))).append_column("shard", pa.array(shard))
 
     def build(rows: pa.Table) -> pa.Table:
         keys = rows["key"].to_numpy().view(np.uint64)
@@ -79,19 +83,22 @@ def _in_shards(terms: DataFrame) -> tuple[DataFrame, int]:
                                         "table": pa.binary()}))
 
     terms = terms.checkpoint()
-    shards = max(1, -(-terms.count() // SHARD_TERMS))
+    many = np.zeros(langs, np.int64)
+    for row in terms.groupBy("lang").count().collect():
+        many[row["lang"]] = -(-row["count"] // SHARD_TERMS)
+    bounds = np.r_[0, np.cumsum(many)]
     keyed = terms.mapInArrow(key, "lang long, term string, key long, shard long")
-    return keyed.groupBy("shard").applyInArrow(build, "shard long, slot long, lang long, term string, table binary").checkpoint(), shards
+    return keyed.groupBy("shard").applyInArrow(build, "shard long, slot long, lang long, term string, table binary").checkpoint(), bounds
 
 
 def _recount(docs: DataFrame, groups: dict[tuple[str, str], int], langs: dict[str, int], tables: DataFrame,
-             shards: int) -> DataFrame:
+             bounds: np.ndarray) -> DataFrame:
     """How often each term occurs in each group of documents: shard, slot, group_no, n.
 
     A pass over the corpus looks up the terms of at most ``SHARDS_PER_PASS`` shards, which bounds what is broadcast.
     """
-    counts = None
-    for first in range(0, shards, SHARDS_PER_PASS):
+    counts, lang_of = None, {no: langs[lang] for (lang, _), no in groups.items()}
+    for first in range(0, max(1, bounds[-1]), SHARDS_PER_PASS):
         held = tables.where(F.col("shard").between(first, first + SHARDS_PER_PASS - 1)).select("shard", "table").collect()
         shared = docs.sparkSession.sparkContext.broadcast({r["shard"]: bytes(r["table"]) for r in held})
 
@@ -116,11 +123,12 @@ def _recount(docs: DataFrame, groups: dict[tuple[str, str], int], langs: dict[st
                 keys = _term_keys(words.hashes, lang)[order]
                 present, starts = np.unique(group[order], return_index=True)
                 for no, own in zip(present, np.split(keys, starts[1:]), strict=True):
-                    of = (own % np.uint64(shards)).astype(np.int64) if shards > 1 else None
-                    for shard, table in hashes.items():
-                        found = table.find(own if of is None else own[of == shard])
+                    low, high = bounds[lang_of[no]:lang_of[no] + 2]
+                    of = (own % np.uint64(max(high - low, 1))).astype(np.int64) + low
+                    for shard in hashes.keys() & {*range(low, high)}:
+                        found = hashes[shard].find(own[of == shard])
                         if (shard, no) not in slots:
-                            slots[shard, no] = np.zeros(len(table.keys), np.int64)
+                            slots[shard, no] = np.zeros(len(hashes[shard].keys), np.int64)
                         np.add.at(slots[shard, no], found[found >= 0], 1)
                         if sum(map(len, slots.values())) > CELLS:
                             yield from counted()
@@ -159,9 +167,9 @@ def audit_sources(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TO
     named = sorted(tuple(r) for r in found.collect())
     groups = {pair: no for no, pair in enumerate(named)}
     langs = {lang: no for no, lang in enumerate(sorted({lang for lang, _ in named}))}
-    terms, shards = _in_shards(_frequent_terms(docs, langs, min_docs))
+    terms, bounds = _in_shards(_frequent_terms(docs, langs, min_docs), len(langs))
     kept = terms.where("table is null").drop("table")
-    counts = _recount(docs, groups, langs, terms.where("table is not null"), shards).checkpoint()
+    counts = _recount(docs, groups, langs, terms.where("table is not null"), bounds).checkpoint()
     totals = np.zeros(len(named), np.int64)
     for row in counts.groupBy("group_no").agg(F.sum("n").alias("n")).collect():
         totals[row["group_no"]] = row["n"]
