@@ -7,6 +7,8 @@ which is the rounding every report in this library uses.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,3 +67,8 @@ def is_month_end(day: Column) -> Column:
 def padded_id(prefix: str, number: Column, width: int) -> Column:
     """``prefix`` + number zero-padded to at least ``width`` digits."""
     return F.concat(F.lit(prefix), F.format_string(f"%0{width}d", number.cast("long")))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))

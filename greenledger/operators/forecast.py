@@ -14,9 +14,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from greenledger.functions.lookup import small_side
+
 FEATURES = ["lag_1", "lag_2", "lag_7", "lag_14", "rolling_mean_7", "rolling_std_7", "rolling_mean_14",
             "is_weekend", "is_month_end", "dom_sin", "dom_cos",
             "dow_0", "dow_1", "dow_2", "dow_3", "dow_4", "dow_5", "dow_6"]
@@ -373,3 +375,43 @@ def history_tail(series: DataFrame, n: int = 30) -> DataFrame:
     latest = Window.partitionBy("series_id").orderBy(F.col("usage_date").desc())
     return series.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") <= n).select(
         "series_id", "usage_date", "y")
+
+
+# --- replay from past month ends -------------------------------------------------------
+
+def month_ends(series: DataFrame) -> DataFrame:
+    """Every calendar month end before the latest day of all series."""
+    span = series.agg(F.min("usage_date").alias("first"), F.max("usage_date").alias("last"))
+    ends = F.transform(F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("interval 1 month")), F.last_day)
+    return span.where("first is not null").select(F.explode(ends).alias("origin_date"), "last").where(
+        "origin_date < last").drop("last")
+
+
+def backtest(series: DataFrame, horizons: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
+    """Ridge forecasts from every past month end, compared with what was spent.
+
+    A forecast sees only the points up to its origin.  One row per series, origin and horizon whose last
+    day the series reaches; days without a point are skipped.  Bands count with their ends.
+    """
+    origins = small_side(month_ends(series))
+    known = series.join(origins, F.col("usage_date") <= F.col("origin_date"))
+
+    def run(key: tuple, points: pd.DataFrame) -> pd.DataFrame:
+        return recursive_forecast(points.drop(columns="origin_date"), "ridge").assign(origin_date=key[1])
+
+    points = known.groupBy("series_id", "origin_date").applyInPandas(run, f"{POINTS_SCHEMA}, origin_date date")
+    reached = series.groupBy("series_id").agg(F.max("usage_date").alias("last"))
+    ends = points.where(F.col("step").isin(*horizons)).select(
+        "series_id", "origin_date", F.col("step").alias("horizon_days"), F.col("forecast_date").alias("end"))
+    whole = ends.join(reached, "series_id").where("end <= last").select("series_id", "origin_date", "horizon_days")
+    actual = series.withColumnRenamed("usage_date", "forecast_date")
+    both = points.join(actual, ["series_id", "forecast_date"]).join(whole, ["series_id", "origin_date"]).where("step <= horizon_days")
+    error = F.abs(F.col("y") - F.col("predicted_cost_usd"))
+
+    def inside(band: int) -> Column:
+        within = F.col("y").between(F.col(f"lower_{band}"), F.col(f"upper_{band}"))
+        return (F.avg(within.cast("double")) * 100).alias(f"inside_{band}_pct")
+
+    return both.groupBy("series_id", "origin_date", "horizon_days").agg(
+        F.count(F.lit(1)).alias("points"), F.avg(error).alias("mae"),
+        (F.avg(F.when(F.col("y") != 0, error / F.abs("y"))) * 100).alias("mape_pct"), inside(80), inside(95))
