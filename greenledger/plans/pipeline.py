@@ -58,14 +58,14 @@ def refresh(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
             writer = (warehouse.day_clustered(df, name).write.partitionBy("usage_date")
                       if name.startswith("fact_") else df.write)
             writer.mode("overwrite").parquet(f"{run_dir}/gold/{name}")
-        return {n: spark.read.parquet(f"{run_dir}/gold/{n}") for n in frames}
+        return {n: warehouse.read_layer(spark, f"{run_dir}/gold/{n}", n) for n in frames}
     gold_tables = _stage("gold", write_gold)
 
     def write_marts():
         frames = build_marts(silver_df, gold_tables["fact_anomaly"])
         for name, df in frames.items():
             df.write.mode("overwrite").parquet(f"{run_dir}/marts/{name}")
-        return {n: spark.read.parquet(f"{run_dir}/marts/{n}") for n in frames}
+        return {n: warehouse.read_layer(spark, f"{run_dir}/marts/{n}", n) for n in frames}
     mart_tables = _stage("marts", write_marts)
 
     def run_checks():

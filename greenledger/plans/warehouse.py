@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.operators import checks, gold, marts, silver, views
-from greenledger.schemas import (CLUSTER_COLUMNS, PARTITION_COLUMN, WAREHOUSE_TABLES, table_schema)
+from greenledger.schemas import (CATALOG_PARTITIONS, CLUSTER_COLUMNS, PARTITION_COLUMN, WAREHOUSE_TABLES,
+                                 table_schema)
 from greenledger.session import new_run_dir, table_exists
+from greenledger.sources import catalog
 from greenledger.sources.tables import Tables
 
 MART_FROM_ANOMALY = "mart_anomalies"
@@ -168,9 +170,9 @@ def day_clustered(df: DataFrame, name: str) -> DataFrame:
     per day folder) while a large day is still split across several tasks; the sort
     gives each file tight min/max statistics on resource and service for skipping.
     """
-    part = PARTITION_COLUMN[name]
-    cluster = CLUSTER_COLUMNS[name]
-    return df.repartitionByRange(part, cluster[0]).sortWithinPartitions(part, *cluster)
+    part = CATALOG_PARTITIONS[name]
+    cluster = CLUSTER_COLUMNS.get(name, [])
+    return df.repartitionByRange(part, *cluster[:1]).sortWithinPartitions(part, *cluster)
 
 
 def read_layer(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -208,8 +210,8 @@ def load_table(spark: SparkSession, source: str, target: str, name: str) -> tupl
     try:
         schema = table_schema(name)
         data = read_layer(spark, source, name).select(*schema.fieldNames())
-        if name in PARTITION_COLUMN:
-            writer = day_clustered(data, name).write.mode("overwrite").partitionBy(PARTITION_COLUMN[name])
+        if name in CATALOG_PARTITIONS:
+            writer = day_clustered(data, name).write.mode("overwrite").partitionBy(CATALOG_PARTITIONS[name])
         else:
             writer = data.write.mode("overwrite")
         writer.option("partitionOverwriteMode", "static").parquet(target)
@@ -225,18 +227,44 @@ def load_warehouse(spark: SparkSession, layer_folder: str, warehouse_folder: str
     return spark.createDataFrame(rows, "table_name string, status string, rows_loaded bigint")
 
 
-def open_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {n: read_layer(spark, f"{folder}/{n}", n) for n in WAREHOUSE_TABLES
-            if table_exists(spark, f"{folder}/{n}")}
+def load_catalog(spark: SparkSession, layer_folder: str, warehouse_folder: str) -> DataFrame:
+    """Create all warehouse tables, then load those that have a source; one status row per table.
+
+    The tables can be read with ``catalog.read_table``; those without a source are empty.
+    """
+    catalog.create_tables(spark, warehouse_folder)
+    status = load_warehouse(spark, layer_folder, warehouse_folder)
+    for row in status.where("status = 'loaded'").collect():
+        catalog.take_up_files(spark, row["table_name"])
+    return status
+
+
+def catalog_columns(spark: SparkSession) -> DataFrame:
+    """Every column of the created tables with its type, whether it partitions, and how many rows fill it."""
+    rows = []
+    for name in WAREHOUSE_TABLES:
+        table = catalog.read_table(spark, name)
+        filled = table.agg(*[F.count(F.col(c)).alias(c) for c in table.columns]).first()
+        rows += [(name, c.name, c.dataType, c.isPartition, filled[c.name])
+                 for c in spark.catalog.listColumns(f"`{catalog.DATABASE}`.{name}")]
+    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, is_partition boolean, "
+                                       "filled_rows bigint")
+
+
+def warehouse_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create all warehouse tables from their declared schemas, load them, and describe their columns."""
+    run = new_run_dir(spark, "catalog")
+    write_layer_tables(spark, tables_dir, f"{run}/layers")
+    load_catalog(spark, f"{run}/layers", f"{run}/warehouse")
+    return catalog_columns(spark)
 
 
 def warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write layers, load the warehouse copies, register the 11 views, run the check suite."""
+    """Write layers, create and load the warehouse tables, register the 11 views, run the check suite."""
     run = new_run_dir(spark, "warehouse")
     write_layer_tables(spark, tables_dir, f"{run}/layers")
-    status = load_warehouse(spark, f"{run}/layers", f"{run}/warehouse").persist()
-    status.count()
-    loaded = open_tables(spark, f"{run}/warehouse")
+    status = load_catalog(spark, f"{run}/layers", f"{run}/warehouse")
+    loaded = {name: catalog.read_table(spark, name) for name in WAREHOUSE_TABLES}
     views.register(loaded)
     views.register_views(loaded)
     checks.checks_sql(loaded).write.mode("overwrite").parquet(f"{run}/check_results")

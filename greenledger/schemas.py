@@ -176,6 +176,8 @@ FOREIGN_KEYS = {
 PARTITION_COLUMN = {name: "usage_date" for name in ("fact_usage", "fact_cost", "fact_carbon",
                                                     "fact_anomaly")}
 CLUSTER_COLUMNS = {name: ["resource_id", "service_id"] for name in PARTITION_COLUMN}
+# The catalogue also keeps the daily trend by day.
+CATALOG_PARTITIONS = PARTITION_COLUMN | {"mart_cost_trends": "usage_date"}
 
 
 def table_kind(name: str) -> str:

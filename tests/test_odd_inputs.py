@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from greenledger.operators import forecast
-from greenledger.plans import layers, ml, reports, warehouse
+from greenledger.plans import layers, ml, pipeline, reports, warehouse
 from greenledger.sources.tables import Tables
 from greenledger.sources.files import read_csv_copy, write_csv_copy
 
@@ -31,6 +31,15 @@ def test_tables_without_rows_are_written_loaded_and_counted(spark, calm_tables):
     assert {s for s, _ in status.values()} == {"loaded"}
 
 
+def test_refresh_without_anomalies(spark, calm_tables, tmp_path):
+    rows = pipeline.refresh(spark, calm_tables, str(tmp_path / "run")).collect()
+    wanted = warehouse.integrity_checks(spark, calm_tables).collect()
+    assert {(r.category, r.test_name, r.passed) for r in rows} == {(r.category, r.test_name, r.passed) for r in wanted}
+    assert len(rows) == 37
+    tables = {r.table_name: r.row_count for r in spark.read.parquet(str(tmp_path / "run/report/tables")).collect()}
+    assert tables["fact_anomaly"] == tables["mart_anomalies"] == 0 and len(tables) == 15
+
+
 def test_fact_bundle_has_every_region(spark, tables_dir):
     rows = reports.fact_bundle(spark, tables_dir).where("section = 'regions'").collect()
     regions = layers.silver_rows(spark, tables_dir, ["region_id", "region_name"]).distinct().count()

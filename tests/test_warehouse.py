@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 
 from greenledger.plans import warehouse
 from greenledger.plans.sql import reference_sql
-from greenledger.schemas import WAREHOUSE_TABLES
+from greenledger.schemas import WAREHOUSE_TABLES, table_schema
+from greenledger.sources import catalog
 from tests.compare import assert_same, duckdb_over
 
 KEYED = {
@@ -83,6 +84,36 @@ def test_written_tables_counts_reconcile_and_schemas(spark, tables_dir):
     assert {r.table_name: r.rows_loaded for r in status} == counts
 
 
+def test_tables_exist_with_declared_types_before_and_without_a_load(spark, small_tables_dir, tmp_path):
+    catalog.create_tables(spark, str(tmp_path / "empty"))
+    created = {(r.table_name, r.column_name): r for r in warehouse.catalog_columns(spark).collect()}
+    declared = {(n, f.name): f.dataType.simpleString() for n in WAREHOUSE_TABLES for f in table_schema(n)}
+    assert {k: r.data_type for k, r in created.items()} == declared
+    assert {t for (t, c), r in created.items() if r.is_partition} == {
+        "fact_usage", "fact_cost", "fact_carbon", "fact_anomaly", "mart_cost_trends"}
+    assert all(c == "usage_date" for (_, c), r in created.items() if r.is_partition)
+    assert {r.filled_rows for r in created.values()} == {0}
+    # Two loads into the same tables, the second without one of the sources.
+    frames = warehouse.warehouse_frames(spark, small_tables_dir, ["fact_cost", "dim_region"])
+    for name, df in frames.items():
+        df.write.parquet(f"{tmp_path}/layers/{name}")
+    counts = {n: df.count() for n, df in frames.items()}
+    for _ in range(2):
+        status = {r.table_name: r.status for r in warehouse.load_catalog(spark, f"{tmp_path}/layers", f"{tmp_path}/loaded").collect()}
+        assert {n for n, s in status.items() if s == "loaded"} == set(counts)
+        assert {n: catalog.read_table(spark, n).count() for n in counts} == counts
+    assert status["fact_usage"] == "skipped" and catalog.read_table(spark, "fact_usage").count() == 0
+
+
+def test_catalog_of_a_loaded_warehouse(spark, small_tables_dir):
+    rows = {(r.table_name, r.column_name): r for r in warehouse.warehouse_catalog(spark, small_tables_dir).collect()}
+    con = duckdb_over(small_tables_dir)
+    costs = len(con.sql(reference_sql("gold_fact_cost")).fetchall())
+    assert rows["fact_cost", "usage_date"].filled_rows == rows["fact_cost", "net_cost_usd"].filled_rows == costs
+    memory = con.sql(f"SELECT count(avg_memory_utilization_pct) FROM ({reference_sql('gold_fact_usage')})").fetchall()[0][0]
+    assert rows["fact_usage", "avg_memory_utilization_pct"].filled_rows == memory < costs
+
+
 def test_partitioned_layout_counts_match_facts(spark, tables_dir):
     layout = warehouse.partitioned_layout(spark, tables_dir)
     totals = {r.table_name: r[1] for r in layout.groupBy("table_name").agg(F.sum("row_count")).collect()}
