@@ -59,14 +59,18 @@ def fit_wording(docs: DataFrame, labels: DataFrame) -> WordingModel:
     """Learn both models: raw counts from all of ``docs``, trusted ones from documents labelled good.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: trusted, 0: poor).  About ``LABELLED_SAMPLE``
-    documents of either kind are used, chosen by a hash of their id.  The threshold is the score
-    that best parts the two kinds, in doubt the lower one.  Without trusted documents every text
-    passes.
+    documents of either kind are used, chosen by a hash of their id.  Half of the good ones are
+    counted; the threshold is the score that best parts the other half from the poor ones, in doubt
+    the lower one, so it holds for documents that the model has not seen.  Buckets that few trusted
+    documents fill lean on their share in the corpus.  Without trusted documents every text passes.
     """
     known = docs.select("doc_id", "text").join(F.broadcast(_labelled_sample(labels)), "doc_id")
-    good, raw = _bucket_counts(known.where("quality = 1")), _bucket_counts(docs)
-    ratios = np.log((good + 1) / (good.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
-    rows = known.select("quality", wording_score(gram_buckets(words_of(F.col("text")), BUCKETS), ratios).alias("score"))
+    counted = (F.col("quality") == 1) & (F.pmod(F.xxhash64(F.lit("counted"), "doc_id"), F.lit(2)) == 0)
+    good, raw = _bucket_counts(known.where(counted)), _bucket_counts(docs)
+    usual = (raw + 1) / (raw.sum() + BUCKETS)
+    ratios = np.log((good + BUCKETS * usual) / (good.sum() + BUCKETS)) - np.log(usual)
+    rows = known.where(~counted).select("quality", wording_score(
+        gram_buckets(words_of(F.col("text")), BUCKETS), ratios).alias("score"))
     scored = sorted((r["score"], r["quality"]) for r in rows.where("score is not null").collect())
     kinds = np.array([kind for _, kind in scored])
     if not kinds.any():
@@ -81,21 +85,27 @@ def fit_wording(docs: DataFrame, labels: DataFrame) -> WordingModel:
 def _repeated_words(words: Column) -> Column:
     """Words covered by three-word windows that occur more than once in the text.
 
-    Equal windows are neighbours when sorted by hash; the answer is the length of the union of
-    the windows that have such a neighbour.
+    Most texts have no such window, which their number of distinct windows tells.  In the others equal
+    windows are neighbours when sorted by hash; the answer is the length of the union of the
+    windows that have such a neighbour.
     """
-    def windows(held: Column) -> Column:
-        return F.array_sort(F.transform(F.slice(held, 1, F.greatest(F.size(held) - 2, F.lit(0))), lambda w, i: F.struct(
-            F.xxhash64(w, F.get(held, i + 1), F.get(held, i + 2)).alias("hash"), i.alias("at"))))
+    def hashes(held: Column) -> Column:
+        return F.transform(F.slice(held, 1, F.greatest(F.size(held) - 2, F.lit(0))),
+                           lambda w, i: F.xxhash64(w, F.get(held, i + 1), F.get(held, i + 2)))
 
     def starts(held: Column) -> Column:
         repeated = F.filter(held, lambda w, i: (w["hash"] == F.get(held, i - 1)["hash"])
                             | (w["hash"] == F.get(held, i + 1)["hash"]))
-        return F.array_sort(F.transform(repeated, lambda w: w["at"]))
+        return F.sort_array(F.transform(repeated, lambda w: w["at"]))
 
-    nothing = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
-    return F.aggregate(let(let(words, windows), starts), nothing, lambda done, at: F.struct(
-        (done["n"] + at + 3 - F.greatest(at, done["end"])).alias("n"), (at + 3).alias("end")), lambda done: done["n"])
+    def covered(windows: Column) -> Column:
+        placed = F.arrays_zip(windows.alias("hash"), F.sequence(F.lit(0), F.size(windows) - 1).alias("at"))
+        nothing = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
+        return F.aggregate(let(F.sort_array(placed), starts), nothing, lambda done, at: F.struct(
+            (done["n"] + at + 3 - F.greatest(at, done["end"])).alias("n"), (at + 3).alias("end")), lambda done: done["n"])
+
+    return let(let(words, hashes), lambda windows: F.when(
+        F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered(windows)))
 
 
 def judge_quality(docs: DataFrame, model: WordingModel) -> DataFrame:
