@@ -1,9 +1,9 @@
 """Main text of web pages from the distribution of text over their lines.
 
 Markup is stripped to one line per block element.  Lines of menus, notices, forms and other
-page furniture count as blank.  A page's only article element is its article.  On other pages,
-summing lengths over a window of lines shows where the text surges up from blank and where it
-dives back; the stretches between those points whose lines are long enough are the article.
+page furniture count as blank, as does what lies outside a page's only article element.  Summing
+lengths over a window of lines shows where the text surges up from blank and where it dives
+back; the stretches between those points whose lines are long enough are the article.
 """
 
 from __future__ import annotations
@@ -93,8 +93,8 @@ def _element_ends(tags: list[tuple[str, bool]]) -> list[int]:
     return ends
 
 
-def page_lines(page: str) -> tuple[list[tuple[str, str]], bool]:
-    """One (text, kind) per block of the page in order, and whether an article element tells the article.
+def page_lines(page: str) -> list[tuple[str, str]]:
+    """One (text, kind) per block of the page in order.
 
     The kind is ``text``, ``links`` for a block that is mostly links, or empty for furniture and
     what lies outside the article element.
@@ -151,11 +151,11 @@ def page_lines(page: str) -> tuple[list[tuple[str, str]], bool]:
     words.append(texts[-1])
     total += 1
     close("text" if skipped_to < len(tags) and (article is None or ends[article] == len(tags)) else "")
-    return lines, article is not None
+    return lines
 
 
 def _dense_stretches(lines: list[tuple[str, str]]) -> list[int]:
-    """Places of the article's lines on a page without an article element."""
+    """Places of the article's lines."""
     lengths = [len(text) if kind == "text" else 0 for text, kind in lines]
     windows = [sum(lengths[max(0, i - WINDOW // 2):i + WINDOW // 2 + 1]) for i in range(len(lines))]
     stretches, now = [], []
@@ -176,9 +176,8 @@ def _dense_stretches(lines: list[tuple[str, str]]) -> list[int]:
 
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
-    lines, has_article = page_lines(page or "")
-    kept = [i for i, (_, kind) in enumerate(lines) if kind] if has_article else _dense_stretches(lines)
-    return "\n".join(lines[i][0] for i in kept)
+    lines = page_lines(page or "")
+    return "\n".join(lines[i][0] for i in _dense_stretches(lines))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
