@@ -23,13 +23,17 @@ from greenledger.llm.learning import fit_temperature, follow_the_leader, softmax
 BUCKETS = 1 << 15
 UNKNOWN = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def holds_letter(text: str | None) -> bool:
+    """Whether any character is a letter; signs like ² and ½ are not."""
+    return any(map(str.isalpha, text or ""))
 
 
 def letter_runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Hash buckets of a text's letter n-grams and how often each occurs; empty without letters."""
     words = _NOT_LETTERS.sub(" ", text or "").strip().lower()
-    if not words:
+    if not holds_letter(words):
         return np.zeros(0, np.int64), np.zeros(0)
     points = np.frombuffer(f" {words} ".encode("utf-32-le", "replace"), np.uint32)
     two = points[:-1] * np.uint32(0x9E3779B1) + points[1:]
@@ -43,7 +47,7 @@ def letter_runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 @F.pandas_udf(T.BooleanType())
 def has_letters(texts: pd.Series) -> pd.Series:
     """Whether a text has anything to tell its language by; false for null."""
-    return texts.map(lambda text: bool(_LETTER.search(text or ""))).astype(bool)
+    return texts.map(holds_letter).astype(bool)
 
 
 @dataclass

@@ -30,6 +30,7 @@ def test_language_of_odd_rows(odd_docs):
     assert found[0].score == 0
     nothing = language.fit_language_model(odd_docs.limit(0))
     assert nothing.predict("text") == ("und", 0.0)
+    assert model.predict("12 ² ½ ①") == ("und", 0.0)
     assert language.identify_languages(odd_docs.limit(0), nothing).count() == 0
 
 
