@@ -18,7 +18,7 @@ from greenledger.llm.words import mix
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def word_bytes(digits: bool) -> np.ndarray:
