@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greenledger.llm.words import SPACES, constant_array, gram_buckets, let, words_of
+from greenledger.llm.words import constant_array, gram_buckets, let, words_of
 
 BUCKETS = 1 << 13
 LABELLED_SAMPLE = 20_000
@@ -71,7 +71,8 @@ def fit_wording(docs: DataFrame, labels: DataFrame) -> WordingModel:
     ratios = np.log((good + BUCKETS * usual) / (good.sum() + BUCKETS)) - np.log(usual)
     rows = known.where(~counted).select("quality", wording_score(
         gram_buckets(words_of(F.col("text")), BUCKETS), ratios).alias("score"))
-    scored = sorted((r["score"], r["quality"]) for r in rows.where("score is not null").collect())
+    # Spark would apply a filter on the score before the join, and so score the whole corpus.
+    scored = sorted((r["score"], r["quality"]) for r in rows.collect() if r["score"] is not None)
     kinds = np.array([kind for _, kind in scored])
     if not kinds.any():
         return WordingModel(ratios, -np.inf)
@@ -121,8 +122,8 @@ def judge_quality(docs: DataFrame, model: WordingModel) -> DataFrame:
     found = docs.select("doc_id", text.alias("text"), words_of(F.col("text")).alias("words"))
     counted = found.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
-        F.length(F.regexp_replace("text", SPACES, "")).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         let(lines, lambda held: F.size(held) - F.size(F.array_distinct(held))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
         wording_score(gram_buckets(F.col("words"), BUCKETS), model.ratios).alias("score"))
