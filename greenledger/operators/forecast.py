@@ -264,10 +264,13 @@ FOREST_SCHEMA_COLUMNS = ["series_id", "feature", "importance", "train_rows", "tr
 
 
 def model_eval(split_features: DataFrame, coefficients: DataFrame) -> DataFrame:
-    """Seasonal naive, ridge and random forest scores per series, for display sorted by MAPE."""
+    """Seasonal naive, ridge and random forest scores per series, for display sorted by MAPE.
+
+    Three rows per series fit one partition; a global sort would fit every model once more to find its ranges.
+    """
     forest = score(forest_predictions(split_features), "random_forest")
-    return baseline_eval(split_features).unionByName(ridge_eval(split_features, coefficients)).unionByName(
-        forest).orderBy("series_id", F.asc_nulls_last("mape_pct"), "model")
+    scores = baseline_eval(split_features).unionByName(ridge_eval(split_features, coefficients)).unionByName(forest)
+    return scores.repartition(1).sortWithinPartitions("series_id", F.asc_nulls_last("mape_pct"), "model")
 
 
 def champion(evaluations: DataFrame) -> DataFrame:

@@ -18,10 +18,6 @@ from greenledger.schemas import columns, GOLD_DDL
 UNKNOWN = "Unknown"
 DEFAULT_CAUSE = "Unidentified anomalous operational surge."
 
-# Descriptive provider attributes; unknown providers get generic texts.
-PROVIDER_PROFILES: dict[str, tuple[str, str, str]] = {}
-DEFAULT_PROVIDER_PROFILE = ("Public cloud", "Not recorded")
-
 FACT_ORDER = ("date_key", "resource_id")
 
 
@@ -45,22 +41,12 @@ def dim_date(silver: DataFrame) -> DataFrame:
     )
 
 
-def dim_provider(silver: DataFrame,
-                 profiles: dict[str, tuple[str, str, str]] | None = None) -> DataFrame:
-    """One row per distinct cloud provider, described from ``profiles`` (name, category, HQ)."""
-    profiles = PROVIDER_PROFILES if profiles is None else profiles
+def dim_provider(silver: DataFrame) -> DataFrame:
+    """One row per distinct cloud provider; the export says nothing of a provider but its name."""
     p = F.col("cloud_provider")
-    name = F.initcap(p)
-    category = F.lit(DEFAULT_PROVIDER_PROFILE[0])
-    hq = F.lit(DEFAULT_PROVIDER_PROFILE[1])
-    for pid, (pname, pcat, phq) in profiles.items():
-        hit = p == F.lit(pid)
-        name, category, hq = (F.when(hit, F.lit(pname)).otherwise(name),
-                              F.when(hit, F.lit(pcat)).otherwise(category),
-                              F.when(hit, F.lit(phq)).otherwise(hq))
-    return silver.select("cloud_provider").distinct().select(
-        p.alias("provider_id"), name.alias("provider_name"),
-        category.alias("cloud_category"), hq.alias("headquarters"))
+    return silver.select(p).distinct().select(
+        p.alias("provider_id"), F.initcap(p).alias("provider_name"),
+        F.lit("Public cloud").alias("cloud_category"), F.lit("Not recorded").alias("headquarters"))
 
 
 def dim_region(silver: DataFrame, region_catalog: DataFrame) -> DataFrame:

@@ -181,9 +181,10 @@ def report_sections(spark: SparkSession, tables_dir: str) -> dict[tuple[str, str
     detected = anomaly.detect_anomalies(s)
     series = forecast.daily_series(s)
     sf = forecast.with_split(forecast.forecast_features(series)).persist()
-    evals = forecast.model_eval(sf, forecast.ridge_coefficients(sf))
+    # Four sections read the scores and two the points; written once, no model is fitted again for them.
+    evals = forecast.model_eval(sf, forecast.ridge_coefficients(sf)).checkpoint()
     best = forecast.champion(evals)
-    points = forecast.forecast_points(series, best.select("series_id", F.col("champion_model").alias("model")))
+    points = forecast.forecast_points(series, best.select("series_id", F.col("champion_model").alias("model"))).checkpoint()
     return {
         ("cost", "totals"): cost.cost_totals(s),
         ("cost", "breakdown"): cost.cost_breakdown(s),
