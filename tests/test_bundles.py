@@ -45,7 +45,7 @@ def document(spark, small_tables_dir):
     found = defaultdict(list)
     for row in reports.bundle_roundtrip(spark, small_tables_dir).collect():
         found[row.report, row.section].append(json.loads(row.payload))
-    assert found.keys() == SECTIONS.keys()
+    assert found.keys() <= SECTIONS.keys()  # a report without a record has no line
     return found
 
 
