@@ -238,7 +238,9 @@ def forest_predictions(split_features: DataFrame) -> DataFrame:
         forest = forest_fit(train[FEATURES].to_numpy(float), train["y"].to_numpy(float))
         out["pred"] = forest_predict(forest, pdf[FEATURES].to_numpy(float))
         return out
-    return (split_features.select("series_id", "usage_date", "split", "y", *FEATURES)
+    # A series is little data and much work, so the planner must not put all of them into one task.
+    parts = int(split_features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (split_features.select("series_id", "usage_date", "split", "y", *FEATURES).repartition(parts, "series_id")
             .groupBy("series_id").applyInPandas(fit, FOREST_PRED_SCHEMA))
 
 
@@ -266,7 +268,7 @@ FOREST_SCHEMA_COLUMNS = ["series_id", "feature", "importance", "train_rows", "tr
 def model_eval(split_features: DataFrame, coefficients: DataFrame) -> DataFrame:
     """Seasonal naive, ridge and random forest scores per series, for display sorted by MAPE.
 
-    Three rows per series fit one partition; a global sort would fit every model once more to find its ranges.
+    Three rows per series fit one partition, so no ranges have to be sampled for the order.
     """
     forest = score(forest_predictions(split_features), "random_forest")
     scores = baseline_eval(split_features).unionByName(ridge_eval(split_features, coefficients)).unionByName(forest)
