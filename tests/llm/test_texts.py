@@ -2,13 +2,13 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from greenledger.llm import fingerprint, main_text, token_count
 
 
-def test_next_document_and_edits(spark, monkeypatch):
-    monkeypatch.setattr(fingerprint, "DOCS_PER_RANGE", 7)
+def test_next_document_and_edits(spark):
     chance = random.Random(8)
     texts = {i * 3: "".join(chance.choice("abcdé 漢") for _ in range(chance.randint(0, 400))) for i in range(60)}
     texts[9] = None
@@ -40,6 +40,8 @@ def test_fingerprints_of_odd_rows(odd_docs):
     assert len(rows) == 9
     assert len({r.fingerprint for r in rows if r.doc_id in (4, 5)}) == 1
     assert {r.fingerprint for r in rows if r.doc_id < 2} == {""}
+    copies = odd_docs.select("text").withColumn("doc_id", F.lit(1).cast("long"))
+    assert fingerprint.fingerprint_with_edits(copies).count() == 9
     assert fingerprint.fingerprint_with_edits(odd_docs.limit(0)).count() == 0
     alone = fingerprint.fingerprint_with_edits(odd_docs.where("doc_id = 3")).first()
     assert alone.near_next == 1
