@@ -15,12 +15,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from greenledger.llm.words import mix
-from greenledger.session import ensure_checkpoint_dir
 
 SHINGLE_BYTES, FRACTION = 16, 8
-TIE_CHARACTERS = 32
+DOCS_PER_RANGE = 50_000
+UNNAMED = 0  # range of the rows without an id
 _BLOCK = 1 << 20
 
 
@@ -63,22 +64,23 @@ def edited(text: str, following: str) -> str:
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare each row with the next one of its run; the last row of a run only serves the one before it."""
+    """Rows come sorted by range and place; the last row of a range only serves the one before it."""
     before = None
     for rows in batches:
         out = []
-        for run, doc_id, text in zip(rows["_run"], rows["doc_id"], rows["text"], strict=True):
+        for doc_id, text, reach, serves in zip(rows["doc_id"], rows["text"], rows["_range"], rows["_serves"],
+                                               strict=True):
             text = text or ""
-            now = (run, doc_id, text, sketch(text))
-            if before is not None and before[0] == run:
+            now = (reach, doc_id, text, sketch(text))
+            if before is not None and before[0] == reach:
                 _, known, old, mark = before
                 new = edited(old, text)
                 changed = sketch(new)
-                out.append((known, len(old), hashlib.sha256(new.encode("utf-8", "replace")).hexdigest(), to_text(mark),
+                out.append((reach, known, len(old), hashlib.sha256(new.encode("utf-8", "replace")).hexdigest(), to_text(mark),
                             to_text(changed), likeness(mark, changed), likeness(mark, now[3])))
-            before = now
-        yield pd.DataFrame(out, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                                         "near_edited", "near_next"])
+            before = None if serves else now
+        yield pd.DataFrame(out, columns=["_range", "doc_id", "n_chars", "edited_sha256", "fingerprint",
+                                         "edited_fingerprint", "near_edited", "near_next"])
 
 
 def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
@@ -89,25 +91,32 @@ def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
     Rows with equal ids follow each other in text order, and a single document follows itself.
     Rows without an id come after the smallest one.
 
-    Texts are sorted over all partitions once.  Neighbours inside a partition are compared where
-    they lie; the last row of each partition meets the first of the next one in a second, small
-    pass over two rows a partition.
+    Ids are cut into as many ranges as there are tasks, one for at most about 50,000 documents,
+    and rows with equal ids share one.  Each range also gets the first document of the range after
+    it, so texts are shuffled once.  As in any sort, one id per task passes through the driver.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    # The start of a text spreads rows that repeat an id without sending whole texts to the sampler.
-    ordered = (docs.select("doc_id", "text")
-               .repartitionByRange(F.desc("doc_id"), F.substring("text", 1, TIE_CHARACTERS))
-               .sortWithinPartitions(F.desc("doc_id"), "text")
-               .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
-    parts = (ordered.groupBy(F.shiftright("_row", 33).alias("_run"))
-             .agg(F.min("_row").alias("first"), F.max("_row").alias("last")))
-    following = F.coalesce(F.lead("first").over(Window.orderBy("_run")), F.min("first").over(Window.partitionBy()))
-    ends = (parts.select("_run", F.array("last", following).alias("rows"))
-            .select("_run", F.posexplode("rows").alias("_place", "_row")))
-    inside = ordered.select(F.shiftright("_row", 33).alias("_run"), F.col("doc_id").cast("string"), "text")
-    between = (ordered.join(F.broadcast(ends), "_row").repartition("_run").sortWithinPartitions("_run", "_place")
-               .select("_run", F.col("doc_id").cast("string"), "text"))
-    columns = ("doc_id string, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-               "near_edited double, near_next double")
-    found = inside.mapInPandas(_compare, columns).unionByName(between.mapInPandas(_compare, columns))
-    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
+    spark = docs.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.count() // DOCS_PER_RANGE)
+    ends = (docs.select("doc_id").where("doc_id is not null").repartitionByRange(tasks, "doc_id")
+            .groupBy(F.spark_partition_id()).agg(F.max("doc_id").alias("doc_id")).collect())
+    shared = spark.sparkContext.broadcast(np.sort(np.array([r["doc_id"] for r in ends], np.int64)))
+
+    @F.pandas_udf(T.IntegerType())
+    def range_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(shared.value, ids.to_numpy()) + 1)
+
+    known = F.coalesce("doc_id", F.lit(0))  # keeps ids whole numbers in pandas
+    ranged = docs.select(known.alias("doc_id"), "text", F.when(F.col("doc_id").isNull(), F.lit(UNNAMED)).otherwise(
+        range_of(known)).alias("_range"))
+    # The largest id of each range follows the range above it; that of the last range, the first.
+    tops = ranged.groupBy("_range").agg(F.max("doc_id").alias("doc_id"))
+    above = F.coalesce(F.lead("_range").over(Window.orderBy("_range")), F.min("_range").over(Window.partitionBy()))
+    serving = tops.select("doc_id", F.col("_range").alias("_own"), above.alias("_range"))
+    extra = (ranged.withColumnRenamed("_range", "_own").join(F.broadcast(serving), ["doc_id", "_own"])
+             .groupBy("_range", "doc_id").agg(F.min(F.coalesce("text", F.lit(""))).alias("text"))
+             .select("doc_id", "text", "_range", F.lit(True).alias("_serves")))
+    placed = ranged.withColumn("_serves", F.lit(False)).unionByName(extra)
+    ordered = placed.repartitionById(tasks + 2, F.col("_range")).sortWithinPartitions("_range", "_serves", F.desc("doc_id"), "text")
+    found = ordered.mapInPandas(_compare, "_range int, doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
+                                          "edited_fingerprint string, near_edited double, near_next double")
+    return found.withColumn("doc_id", F.when(F.col("_range") != UNNAMED, F.col("doc_id"))).drop("_range")
