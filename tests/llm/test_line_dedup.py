@@ -1,5 +1,7 @@
 from collections import defaultdict
 
+import pytest
+
 from greenledger.llm import line_dedup
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -37,6 +39,29 @@ def test_runs_merge_by_level_and_keep_counts(spark, tmp_path):
     assert runs.shared(7).count() == 1 and runs.shared(1).count() == 8 and runs.shared(8).count() == 0
 
 
+def test_runs_continue_after_reopening(spark, tmp_path):
+    def batch(number):
+        return spark.createDataFrame([(number * 2 + k, f"all\nonly {number}\neven {number % 2}") for k in range(2)],
+                                     "doc_id long, text string")
+
+    for number in range(9):
+        runs = line_dedup.LineRuns(spark, str(tmp_path), fanout=3, limit=6)
+        runs.add(batch(number))
+    assert [len(level) for level in runs.levels] == [0, 0, 1]
+    assert runs.shared(6).count() == 3 and runs.shared(2).count() == 12
+    found = line_dedup.drop_shared_lines(batch(20), line_dedup.LineRuns(spark, str(tmp_path), fanout=3, limit=6), 6)
+    assert {r.text for r in found.collect()} == {"only 20"}
+    with pytest.raises(ValueError):
+        line_dedup.LineRuns(spark, str(tmp_path), fanout=3, limit=7)
+
+
+def test_known_lines_are_not_stored_again(spark, tmp_path):
+    runs = line_dedup.LineRuns(spark, str(tmp_path), limit=2)
+    for first in (0, 2):
+        runs.add(spark.createDataFrame([(first, f"all\na{first}"), (first + 1, "all")], "doc_id long, text string"))
+    assert [runs._read([run]).count() for run in runs.levels[0]] == [2, 1]
+
+
 def test_odd_rows(odd_docs):
     found = line_dedup.dedup_lines(odd_docs, min_docs=3)
     assert found.where("doc_id in (4, 5) and n_dropped = 1 and text = ''").count() == 3
