@@ -14,6 +14,7 @@ each other, so no two that share a band stay unchecked.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -31,9 +32,17 @@ BANDS, VALUES_PER_BAND = 16, 2
 MEMBERS_PER_BLOCK = 128
 _BLOCK = 1 << 18  # ranks held at once
 _COLUMNS = 1 << 15  # shingles compared at once
+# Thai and Lao, Burmese, Khmer, Japanese syllables, and Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                       "\uf900-\ufaff\U00020000-\U0003ffff]")
 _SEEDS = mix(np.arange(1, BANDS * VALUES_PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def _words(text: str) -> np.ndarray:
+    """One hash per word; in scripts written without spaces, one per character."""
+    return word_hashes(text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text))
+
+
 def _labelled(shingles: np.ndarray) -> np.ndarray:
     """Shingle hashes with their occurrence number mixed in, so repeats differ."""
     order = np.argsort(shingles, kind="stable")
@@ -46,7 +55,7 @@ def _labelled(shingles: np.ndarray) -> np.ndarray:
 
 def order_sketch(text: str | None) -> list[int] | None:
     """``BANDS`` band values of a text, or None for a text without words."""
-    labelled = _labelled(shingle_hashes(word_hashes(text or ""), SHINGLE))
+    labelled = _labelled(shingle_hashes(_words(text or ""), SHINGLE))
     if not len(labelled):
         return None
     values = []
@@ -100,7 +109,7 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: Fraction = SIMILARITY) ->
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         texts = pd.concat([rows["left_text"], rows["right_text"]]).drop_duplicates()
-        shingles = {t: shingle_hashes(word_hashes(t), SHINGLE) for t in texts}
+        shingles = {t: shingle_hashes(_words(t), SHINGLE) for t in texts}
         near = [aligned_share(shingles[a], shingles[b]) > 0
                 for a, b in zip(rows["left_text"], rows["right_text"], strict=True)]
         yield rows.loc[near, ["a", "b"]]
@@ -147,7 +156,7 @@ def _link_members(rows: pd.DataFrame) -> pd.DataFrame:
     enough of them are aligned, the likeliest first: what these join needs no further look.
     """
     rows = rows.drop_duplicates(["root", "text"])
-    shingles = [shingle_hashes(word_hashes(t), SHINGLE) for t in rows["text"]]
+    shingles = [shingle_hashes(_words(t), SHINGLE) for t in rows["text"]]
     group, sizes = rows["root"].to_numpy().copy(), np.array([len(s) for s in shingles])
     shared, total = _shared_shingles([_labelled(s) for s in shingles]), sizes[:, None] + sizes
     share = shared / np.maximum(total - shared, 1)
@@ -205,7 +214,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Needs ``doc_id`` (long) and ``text``; other columns are ignored.  Equal texts are one group;
     different texts are linked when at least 0.8 of their five-word shingles align, and groups
-    are what links connect.  Letter case and the kind of white space do not count.  A text
+    are what links connect.  Letter case and the kind of white space do not count.  In
+    scripts written without spaces every character is a word.  A text
     without words is like no other; a text under five words is one shingle.  Repeated rows are
     exact copies, and different texts under one doc_id are one group.  An empty table gives an
     empty result.

@@ -77,3 +77,15 @@ def test_variants_of_one_text_are_one_group(spark):
     assert near_dedup.aligned_share(shingles(texts[0]), shingles(texts[1])) == pytest.approx(185 / 215)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {(r.group_id, r.group_size) for r in near_dedup.near_duplicates(docs).collect()} == {(0, 1001)}
+
+
+def test_copies_in_scripts_without_spaces(spark):
+    chance = random.Random(4)
+    texts = []
+    for low, high in ((0x4E00, 0x9FFF), (0x3041, 0x3096), (0x0E01, 0x0E2E)):
+        lines = ["".join(chr(chance.randint(low, high)) for _ in range(40)) for _ in range(10)]
+        texts.append("\n".join(lines))
+        lines = [f"{line[:20]}x{line[21:]}" if k % 3 == 0 else line for k, line in enumerate(lines)]
+        texts.append("\n".join(lines))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.group_id for r in near_dedup.near_duplicates(docs).orderBy("doc_id").collect()] == [0, 0, 2, 2, 4, 4]
