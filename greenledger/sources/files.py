@@ -18,10 +18,12 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A text can hold line breaks, so one task reads a whole file; this many rows are some 60 MB.
+CSV_FILE_ROWS = 100_000
 
 
 def write_csv_copy(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", CSV_FILE_ROWS).csv(path)
 
 
 def read_csv_copy(spark: SparkSession, path: str) -> DataFrame:
