@@ -44,7 +44,7 @@ def refresh(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
     silver_df = _stage("silver", write_silver)
 
     def write_gold():
-        numbered = gold.number_silver(silver_df)
+        numbered = gold.number_silver(silver_df.select(*gold.silver_needs("fact_usage", "fact_cost", "fact_carbon")))
         frames = {
             "dim_date": gold.dim_date(silver_df), "dim_provider": gold.dim_provider(silver_df),
             "dim_region": gold.dim_region(silver_df, t.region_catalog()),
@@ -55,9 +55,10 @@ def refresh(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
             "fact_anomaly": gold.fact_anomaly(silver_df, t.anomaly_causes()),
         }
         for name, df in frames.items():
-            writer = (warehouse.day_clustered(df, name).write.partitionBy("usage_date")
-                      if name.startswith("fact_") else df.write)
-            writer.mode("overwrite").parquet(f"{run_dir}/gold/{name}")
+            if name.startswith("fact_"):
+                warehouse.write_days(warehouse.day_sorted(df, name), name, f"{run_dir}/gold/{name}")
+            else:
+                df.write.mode("overwrite").parquet(f"{run_dir}/gold/{name}")
         return {n: warehouse.read_layer(spark, f"{run_dir}/gold/{n}", n) for n in frames}
     gold_tables = _stage("gold", write_gold)
 
