@@ -1,9 +1,10 @@
 """Silver rows and facts in day order: the right rows, at their place after one shuffle."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from greenledger.operators import silver
-from greenledger.plans import warehouse
+from greenledger.plans import layers, warehouse
 from greenledger.sources.tables import Tables
 from greenledger.streaming import ingest
 
@@ -49,3 +50,29 @@ def test_merged_days_are_staged_in_order(spark, small_tables_dir, tmp_path):
     ingest.merge_into_silver(spark, export, str(tmp_path / "silver"), 0, "one")
     staged = spark.read.parquet(str(tmp_path / "silver-staged"))
     assert not overlapping_days(staged, F.input_file_name())
+
+
+@pytest.mark.parametrize("most", [silver.MOST_REPEATED, 2])
+def test_silver_left_in_place_holds_the_latest_row_of_each_key(spark, monkeypatch, most):
+    monkeypatch.setattr(silver, "MOST_REPEATED", most)
+    rows = spark.createDataFrame(
+        [(f"r{n}", day, resource, n % 7, n) for n in range(20) for day, resource in
+         [("2026-01-01", "often"), (None, "often"), ("2026-01-02", None), (f"2026-02-{n + 1:02}", f"rare{n}")]],
+        "record_id string, usage_date string, resource_id string, export_time int, net_cost_usd int")
+    found, wanted = silver.latest_in_place(rows), silver.latest_per_key(rows)
+    assert found.count() == wanted.count() == 23
+    assert wanted.exceptAll(found.select(wanted.columns)).isEmpty()
+
+
+def test_tables_per_resource_are_built_from_rows_left_where_they_were_read(spark, small_tables_dir):
+    frames = warehouse.warehouse_frames(spark, small_tables_dir, ["dim_resource", "fact_cost"])
+    plan = frames["dim_resource"]._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_numbered_tables_equal_those_of_their_own_jobs(spark, small_tables_dir):
+    frames = warehouse.warehouse_frames(spark, small_tables_dir, warehouse.GOLD_NAMES)
+    for name in ("dim_resource", "fact_usage", "fact_cost", "fact_carbon"):
+        alone = getattr(layers, f"gold_{name}")(spark, small_tables_dir)
+        assert frames[name].count() == alone.count() > 0
+        assert alone.exceptAll(frames[name].select(alone.columns)).isEmpty()
