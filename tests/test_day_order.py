@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from greenledger.operators import silver
 from greenledger.plans import layers, warehouse
@@ -70,6 +71,19 @@ def test_tables_per_resource_are_built_from_rows_left_where_they_were_read(spark
     assert "rangepartitioning" not in plan and "BroadcastHashJoin" in plan
 
 
+def test_days_are_sorted_from_short_reads(spark, small_tables_dir, tmp_path, monkeypatch):
+    setting, sizes = "spark.sql.files.maxPartitionBytes", {}
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *rest, write=DataFrameWriter.parquet, **named: (
+        sizes.update({path: spark.conf.get(setting)}), write(self, path, *rest, **named))[1])
+    silver_path, layer, loaded = (str(tmp_path / name) for name in ("silver", "layer", "loaded"))
+    ingest.merge_into_silver(spark, Tables(spark, small_tables_dir).usage_export(), silver_path, 0, "one")
+    warehouse.write_days(warehouse.warehouse_frames(spark, small_tables_dir, ["fact_cost"])["fact_cost"], "fact_cost", layer)
+    assert warehouse.load_table(spark, layer, loaded, "fact_cost")[1] == "loaded"
+    assert sizes[silver_path] == sizes[loaded] == "16m"
+    assert spark.conf.get(setting) == before
+
+
 def test_numbered_tables_equal_those_of_their_own_jobs(spark, small_tables_dir):
     frames = warehouse.warehouse_frames(spark, small_tables_dir, warehouse.GOLD_NAMES)
     for name in ("dim_resource", "fact_usage", "fact_cost", "fact_carbon"):
