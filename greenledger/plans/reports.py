@@ -177,8 +177,9 @@ def report_sections(spark: SparkSession, tables_dir: str) -> dict[tuple[str, str
     """Every report section of the analytics document as a DataFrame."""
     t = Tables(spark, tables_dir)
     s = silver_clean(spark, tables_dir)
-    recs = recommend.recommendations(recommend.resource_stats(s))
-    detected = anomaly.detect_anomalies(s)
+    # The rollups read these several times; written once, no resource's history is searched again for them.
+    recs = recommend.recommendations(recommend.resource_stats(s)).checkpoint()
+    detected = anomaly.detect_anomalies(s).checkpoint()
     series = forecast.daily_series(s)
     sf = forecast.with_split(forecast.forecast_features(series)).persist()
     # Four sections read the scores and two the points; written once, no model is fitted again for them.
